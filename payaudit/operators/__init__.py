@@ -16,7 +16,13 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.skew import HotKey, find_hot_keys, salt_plan, skew_join
+from payaudit.operators.skew import (
+    HotKey,
+    find_hot_keys,
+    find_hot_keys_on_sides,
+    salt_plan,
+    skew_join,
+)
 
 __all__ = [
     "HotKey",
@@ -25,6 +31,7 @@ __all__ = [
     "declined_legitimate",
     "detect_hot_orders",
     "find_hot_keys",
+    "find_hot_keys_on_sides",
     "join_payments",
     "preview",
     "report_columns",

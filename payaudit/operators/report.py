@@ -20,7 +20,7 @@ from payaudit.functions.columns import (
     row_fingerprint,
 )
 from payaudit.operators.positions import with_positions
-from payaudit.operators.skew import HotKey, find_hot_keys, skew_join
+from payaudit.operators.skew import HotKey, find_hot_keys_on_sides, skew_join
 from payaudit.schemas import REPORT_SORT_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -72,10 +72,10 @@ def detect_hot_orders(
     sample_fraction: float = 0.001,
 ) -> tuple[list[HotKey], list[HotKey]]:
     """Order ids holding a large share of either side's rows (sampled, bounded)."""
-    return (
-        find_hot_keys(orders, "id_pedido", min_share=min_share, sample_fraction=sample_fraction),
-        find_hot_keys(payments, "id_pedido", min_share=min_share, sample_fraction=sample_fraction),
+    orders_hot, payments_hot = find_hot_keys_on_sides(
+        [orders, payments], "id_pedido", min_share=min_share, sample_fraction=sample_fraction
     )
+    return orders_hot, payments_hot
 
 
 def report_columns(joined: DataFrame) -> DataFrame:

@@ -47,41 +47,74 @@ class HotKey:
     share: float
 
 
-def find_hot_keys(
-    df: DataFrame,
+def find_hot_keys_on_sides(
+    sides: Sequence[DataFrame],
     key: str,
     *,
     min_share: float = 0.001,
     sample_fraction: float = 0.001,
     min_sample_rows: int = 50,
     seed: int = 7,
-) -> list[HotKey]:
-    """Keys holding at least ``min_share`` of ``df``'s rows, estimated on a sample.
+) -> list[list[HotKey]]:
+    """For each DataFrame in ``sides``, the keys holding at least ``min_share`` of its rows.
 
-    At most ``1 / min_share`` keys can reach that share, so the list brought
-    back to the driver is bounded whatever the size of ``df``. A key must
+    The shares are estimated on a sample, for all sides in one Spark job. At
+    most ``1 / min_share`` keys per side can reach that share, so what comes
+    back to the driver is bounded whatever the size of the data. A key must
     also appear ``min_sample_rows`` times in the sample: on small data no key
-    is worth splitting, and sampling noise should not make one look hot. The
-    sample's key counts are aggregated map-side before they are shuffled.
+    is worth splitting, and sampling noise should not make one look hot. Key
+    counts are combined map-side before they are shuffled.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
-    sample = df.select(F.col(key).alias("key")).where(F.col("key").isNotNull())
-    if sample_fraction < 1:
-        sample = sample.sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        if total == 0:
-            return []
-        threshold = max(float(min_sample_rows), min_share * total)
-        rows = counts.where(F.col("n") >= F.lit(threshold)).collect()
-    finally:
-        counts.unpersist()
-    hot = [HotKey(r["key"], r["n"] / total) for r in rows]
-    if hot:
-        logger.info("Hot join keys on %s: %d (largest share %.3f)", key, len(hot), max(h.share for h in hot))
-    return hot
+    sampled = None
+    for index, df in enumerate(sides):
+        part = df.select(F.lit(index).alias("_side"), F.col(key).alias("_key")).where(
+            F.col("_key").isNotNull()
+        )
+        if sample_fraction < 1:
+            part = part.sample(fraction=sample_fraction, seed=seed)
+        sampled = part if sampled is None else sampled.unionByName(part)
+    counts = sampled.groupBy("_side", "_key").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per side: the sample's size, to turn counts into shares.
+    totals = counts.groupBy("_side").agg(F.sum("_n").alias("_total"))
+    threshold = F.greatest(F.lit(float(min_sample_rows)), F.col("_total") * F.lit(min_share))
+    rows = (
+        counts.join(F.broadcast(totals), "_side")
+        .where(F.col("_n") >= threshold)
+        .select("_side", "_key", (F.col("_n") / F.col("_total")).alias("_share"))
+        .collect()
+    )
+    found: list[list[HotKey]] = [[] for _ in sides]
+    for row in rows:
+        found[row["_side"]].append(HotKey(row["_key"], row["_share"]))
+    for index, hot in enumerate(found):
+        if hot:
+            logger.info(
+                "Hot values of %s on side %d: %d (largest share %.3f)",
+                key, index, len(hot), max(h.share for h in hot),
+            )
+    return found
+
+
+def find_hot_keys(
+    df: DataFrame,
+    key: str,
+    *,
+    min_share: float = 0.001,
+    sample_fraction: float = 0.001,
+    min_sample_rows: int = 50,
+    seed: int = 7,
+) -> list[HotKey]:
+    """Keys holding at least ``min_share`` of ``df``'s rows (see :func:`find_hot_keys_on_sides`)."""
+    return find_hot_keys_on_sides(
+        [df],
+        key,
+        min_share=min_share,
+        sample_fraction=sample_fraction,
+        min_sample_rows=min_sample_rows,
+        seed=seed,
+    )[0]
 
 
 def _salt_count(share: float, partitions: int) -> int:
@@ -154,4 +187,4 @@ def skew_join(
     return left_s.join(right_s, slice_keys).drop("_salt_left_salts", "_salt_right_salts")
 
 
-__all__ = ["HotKey", "find_hot_keys", "salt_plan", "skew_join"]
+__all__ = ["HotKey", "find_hot_keys", "find_hot_keys_on_sides", "salt_plan", "skew_join"]

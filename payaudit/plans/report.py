@@ -30,7 +30,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.skew import HotKey, find_hot_keys
+from payaudit.operators.skew import HotKey, find_hot_keys_on_sides
 
 logger = logging.getLogger(__name__)
 
@@ -87,10 +87,13 @@ def hot_order_ids(
     """
     if hot_key_share is None:
         return [], []
-    return (
-        find_hot_keys(orders_of_year, "id_pedido", min_share=hot_key_share, sample_fraction=hot_key_sample),
-        find_hot_keys(qualifying_payments, "id_pedido", min_share=hot_key_share, sample_fraction=hot_key_sample),
+    orders_hot, payments_hot = find_hot_keys_on_sides(
+        [orders_of_year, qualifying_payments],
+        "id_pedido",
+        min_share=hot_key_share,
+        sample_fraction=hot_key_sample,
     )
+    return orders_hot, payments_hot
 
 
 def report_rows(

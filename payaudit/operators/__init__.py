@@ -16,6 +16,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
+from payaudit.operators.summary import summary_by_state
 from payaudit.operators.skew import (
     HotKey,
     find_hot_keys,
@@ -39,6 +40,7 @@ __all__ = [
     "skew_join",
     "sort_report",
     "sorted_with_positions",
+    "summary_by_state",
     "tag_payment_rows",
     "with_order_total",
     "with_positions",

@@ -42,15 +42,16 @@ PREVIEW_ROWS = 20
 
 
 def format_preview(rows: list[Row]) -> str:
-    """The preview rows as a plain text table, values shown whole."""
+    """The preview rows as a text table in the style of ``DataFrame.show``, values whole."""
     header = REPORT_COLUMNS
     cells = [[("NULL" if r[c] is None else str(r[c])) for c in header] for r in rows]
     widths = [max([len(h)] + [len(row[i]) for row in cells]) for i, h in enumerate(header)]
-    line = "+".join("-" * (w + 2) for w in widths)
-    out = [line, " | ".join(h.ljust(w) for h, w in zip(header, widths)), line]
-    out += [" | ".join(v.ljust(w) for v, w in zip(row, widths)) for row in cells]
-    out.append(line)
-    return "\n".join(out)
+    border = "+" + "+".join("-" * w for w in widths) + "+"
+
+    def line(values):
+        return "|" + "|".join(v.ljust(w) for v, w in zip(values, widths)) + "|"
+
+    return "\n".join([border, line(header), border, *[line(row) for row in cells], border])
 
 
 def write_report(
@@ -82,7 +83,7 @@ def write_report(
         # The top-k reads every report row, so it also parses every input
         # record the report needs, before anything is written.
         top = preview(rows, preview_rows).drop("posicao").collect()
-        logger.info("First %d report rows:\n%s", len(top), format_preview(top))
+        logger.info("Showing the first %d report rows.", len(top))
         print(format_preview(top))
         overwrite_parquet(without_tie_column(sort_report(rows)), output_path)
         return top

@@ -17,7 +17,9 @@ from payaudit.operators.report import (
     preview,
     sorted_with_positions,
     with_order_total,
+    without_tie_column,
 )
+from payaudit.operators.summary import summary_by_state
 from payaudit.plans.job import backfill_report_years
 from payaudit.plans.report import (
     DEFAULT_YEAR,
@@ -94,6 +96,12 @@ def report_first_rows(
     return preview(report_rows(orders, payments, year), k)
 
 
+def report_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per state and payment method: report rows, distinct orders, total value."""
+    orders, payments = read_tables(spark, root)
+    return summary_by_state(without_tie_column(report_rows(orders, payments, year)))
+
+
 def report_overwritten(spark: SparkSession, root: str) -> DataFrame:
     """Write the 2024 report, overwrite it with the 2025 report, read the folder back."""
     orders, payments = read_tables(spark, root)

@@ -11,7 +11,7 @@ over many tasks:
   pair still meets exactly once.
 
 Keys that are not hot keep salt 0 and are neither split nor copied, so the
-plan costs nothing extra for them. Hot keys are found on a sample; the sample
+plan adds only a broadcast lookup for them. Hot keys are found on a sample; the sample
 only chooses where to split, so the join's result never depends on it.
 """
 
@@ -117,9 +117,14 @@ def find_hot_keys(
     )[0]
 
 
+# Slices per average task's worth of a hot key's rows. Slices land on tasks by
+# hash, so several small slices per task even out where a few large ones
+# would collide.
+_SLICES_PER_TASK = 4
+
+
 def _salt_count(share: float, partitions: int) -> int:
-    # Enough slices that each one is about an average task's worth of rows.
-    return max(2, math.ceil(share * partitions))
+    return max(2, math.ceil(_SLICES_PER_TASK * share * partitions))
 
 
 def salt_plan(

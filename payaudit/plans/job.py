@@ -82,7 +82,12 @@ def write_report(
         ).persist(StorageLevel.MEMORY_AND_DISK)
         # The top-k reads every report row, so it also parses every input
         # record the report needs, before anything is written.
-        top = preview(rows, preview_rows).drop("posicao").collect()
+        top = preview(rows, preview_rows).drop("posicao").collect() if preview_rows > 0 else []
+        if preview_rows <= 0:
+            rows.count()
+        # The report rows are cached now; the sort and write need only them.
+        qualifying.unpersist()
+        orders_of_year.unpersist()
         logger.info("Showing the first %d report rows.", len(top))
         print(format_preview(top))
         overwrite_parquet(without_tie_column(sort_report(rows)), output_path)

@@ -46,7 +46,7 @@ def test_hot_key_list_is_bounded_by_the_share(spark):
 
 def test_salt_plan_cuts_the_hot_side_and_copies_the_other():
     plan = {k: (l, r) for k, l, r in salt_plan([HotKey("a", 0.5)], [HotKey("b", 0.5), HotKey("a", 0.5)], 16)}
-    assert plan["b"] == (1, 8)
+    assert plan["b"] == (1, 32)
     assert plan["a"][0] > 1 and plan["a"][1] > 1
 
 
@@ -88,3 +88,30 @@ def test_report_is_the_same_with_and_without_salting(spark):
     salted = declined_legitimate_report(orders, payments, 2025, hot_key_share=0.2, hot_key_sample=1.0)
     assert bag(plain) == bag(salted)
     assert len(plain.collect()) == 2 * 400 + 40
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # One id holds a third of the right side's rows.
+    right = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("id"),
+        F.col("id").alias("b"),
+    )
+    left = spark.range(997).select(F.col("id").cast("string").alias("id"), F.col("id").alias("a"))
+    left = left.unionByName(spark.createDataFrame([("hot", -1)], "id string, a long"))
+    right_hot = find_hot_keys(right, "id", min_share=0.05, sample_fraction=1.0, min_sample_rows=1)
+    assert [h.value for h in right_hot] == ["hot"]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def largest_task(df):
+            return max(r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect())
+
+        plain = left.join(right, "id")
+        salted = skew_join(left, right, "id", right_hot=right_hot)
+        assert largest_task(plain) >= 10_000
+        assert largest_task(salted) < largest_task(plain) / 2
+        assert bag(salted) == bag(plain)
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)

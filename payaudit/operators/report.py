@@ -20,7 +20,13 @@ from payaudit.functions.columns import (
     row_fingerprint,
 )
 from payaudit.operators.positions import with_positions
-from payaudit.operators.skew import HotKey, find_hot_keys_on_sides, skew_join
+from payaudit.operators.skew import (
+    HOT_KEY_SAMPLE,
+    HOT_KEY_SHARE,
+    HotKey,
+    find_hot_keys_on_sides,
+    skew_join,
+)
 from payaudit.schemas import REPORT_SORT_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -68,8 +74,8 @@ def detect_hot_orders(
     orders: DataFrame,
     payments: DataFrame,
     *,
-    min_share: float = 0.001,
-    sample_fraction: float = 0.001,
+    min_share: float = HOT_KEY_SHARE,
+    sample_fraction: float = HOT_KEY_SAMPLE,
 ) -> tuple[list[HotKey], list[HotKey]]:
     """Order ids holding a large share of either side's rows (sampled, bounded)."""
     orders_hot, payments_hot = find_hot_keys_on_sides(

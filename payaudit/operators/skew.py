@@ -30,6 +30,15 @@ from payaudit.functions.columns import row_fingerprint
 
 logger = logging.getLogger(__name__)
 
+# A key is hot when it holds at least this share of a side's rows; at most
+# 1 / HOT_KEY_SHARE keys per side can be hot.
+HOT_KEY_SHARE = 0.001
+# Fraction of rows sampled to find hot keys. With at least 50 sampled hits
+# required, keys are found once a side has some hundreds of millions of rows,
+# the size at which one key can overload a task; below that adaptive execution
+# copes on its own.
+HOT_KEY_SAMPLE = 0.0001
+
 _SALTS = StructType(
     [
         StructField("_hot_key", StringType(), True),
@@ -51,8 +60,8 @@ def find_hot_keys_on_sides(
     sides: Sequence[DataFrame],
     key: str,
     *,
-    min_share: float = 0.001,
-    sample_fraction: float = 0.001,
+    min_share: float = HOT_KEY_SHARE,
+    sample_fraction: float = HOT_KEY_SAMPLE,
     min_sample_rows: int = 50,
     seed: int = 7,
 ) -> list[list[HotKey]]:
@@ -101,8 +110,8 @@ def find_hot_keys(
     df: DataFrame,
     key: str,
     *,
-    min_share: float = 0.001,
-    sample_fraction: float = 0.001,
+    min_share: float = HOT_KEY_SHARE,
+    sample_fraction: float = HOT_KEY_SAMPLE,
     min_sample_rows: int = 50,
     seed: int = 7,
 ) -> list[HotKey]:
@@ -192,4 +201,7 @@ def skew_join(
     return left_s.join(right_s, slice_keys).drop("_salt_left_salts", "_salt_right_salts")
 
 
-__all__ = ["HotKey", "find_hot_keys", "find_hot_keys_on_sides", "salt_plan", "skew_join"]
+__all__ = [
+    "HOT_KEY_SAMPLE",
+    "HOT_KEY_SHARE",
+    "HotKey", "find_hot_keys", "find_hot_keys_on_sides", "salt_plan", "skew_join"]

@@ -25,6 +25,7 @@ from payaudit.operators.report import (
     sort_report,
     without_tie_column,
 )
+from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE
 from payaudit.plans.report import (
     DEFAULT_YEAR,
     hot_order_ids,
@@ -62,8 +63,8 @@ def write_report(
     year: int = DEFAULT_YEAR,
     time_zone: str = "UTC",
     preview_rows: int = PREVIEW_ROWS,
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> list[Row]:
     """Build the year's report, show its first rows, overwrite ``output_path`` with it.
 
@@ -110,8 +111,8 @@ def run_report_job(
     sep: str = ";",
     header: bool = True,
     preview_rows: int = PREVIEW_ROWS,
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> list[Row]:
     """The whole job: delivered order CSV and payment JSON files in, Parquet report out.
 
@@ -159,8 +160,8 @@ def backfill_report_years(
     years: Iterable[int],
     *,
     time_zone: str = "UTC",
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> None:
     """Write each year's report to its own folder ``<output_root>/ano=<year>``.
 

@@ -30,7 +30,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.skew import HotKey, find_hot_keys_on_sides
+from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE, HotKey, find_hot_keys_on_sides
 
 logger = logging.getLogger(__name__)
 
@@ -102,8 +102,8 @@ def report_rows(
     year: int = DEFAULT_YEAR,
     *,
     time_zone: str = "UTC",
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> DataFrame:
     """Unsorted report rows, carrying the hidden tie-break column.
 
@@ -124,8 +124,8 @@ def declined_legitimate_report(
     year: int = DEFAULT_YEAR,
     *,
     time_zone: str = "UTC",
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> DataFrame:
     """The sorted report of orders created in ``year`` with a declined-but-legitimate payment.
 
@@ -168,8 +168,8 @@ def projected_pairs(
     orders: DataFrame,
     payments: DataFrame,
     *,
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> DataFrame:
     """The five report columns for every order-payment pair, before any filter."""
     orders = orders.transform(with_order_total).select(
@@ -183,8 +183,8 @@ def full_pairs(
     orders: DataFrame,
     payments: DataFrame,
     *,
-    hot_key_share: float | None = 0.001,
-    hot_key_sample: float = 0.001,
+    hot_key_share: float | None = HOT_KEY_SHARE,
+    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> DataFrame:
     """Every order row joined to every payment row of the same id, all columns.
 

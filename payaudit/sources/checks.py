@@ -10,6 +10,7 @@ found by joining with the folder's file listing.
 from __future__ import annotations
 
 import logging
+import os
 from urllib.parse import quote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,12 @@ def _folder(root: str, name: str) -> str:
 
 
 def _relative(path: Column, root: str) -> Column:
-    # File paths come back as URIs (file:/..., hdfs://host/...); cut them after
-    # the root folder's path to get the name relative to the delivery root.
-    root_path = quote(urlparse(root).path.rstrip("/") + "/", safe="/:@-._~!$&'()*+,;=")
+    # File paths come back as absolute URIs (file:/..., hdfs://host:port/...);
+    # cut them after the root folder's absolute path, which directly follows
+    # the scheme and authority, to get the name relative to the delivery root.
+    parsed = urlparse(root)
+    folder = parsed.path if parsed.scheme else os.path.abspath(root)
+    root_path = quote(folder.rstrip("/") + "/", safe="/:@-._~!$&'()*+,;=")
     start = F.instr(path, root_path) + F.lit(len(root_path))
     return path.substr(start, F.lit(1 << 30))
 

@@ -162,11 +162,13 @@ def _salted(df: DataFrame, key: str, salts: DataFrame, own: str, other: str) ->
     # other slice: one copy of the row per slice on the other side.
     columns = df.columns
     joined = df.join(F.broadcast(salts), df[key] == salts["_hot_key"], "left")
-    own_n = F.coalesce(salts[own], F.lit(1))
+    own_slice = F.when(
+        salts[own] > 1, F.pmod(row_fingerprint(*columns), salts[own]).cast("int")
+    ).otherwise(F.lit(0))
     other_n = F.coalesce(salts[other], F.lit(1))
     return joined.select(
         *[df[c] for c in columns],
-        F.pmod(row_fingerprint(*columns), own_n).cast("int").alias(f"_salt_{own}"),
+        own_slice.alias(f"_salt_{own}"),
         F.explode(F.sequence(F.lit(0), other_n - 1)).alias(f"_salt_{other}"),
     )
 

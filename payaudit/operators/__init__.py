@@ -16,7 +16,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.summary import summary_by_state
+from payaudit.operators.summary import busiest_orders, summary_by_state
 from payaudit.operators.skew import (
     HotKey,
     find_hot_keys,
@@ -27,6 +27,7 @@ from payaudit.operators.skew import (
 
 __all__ = [
     "HotKey",
+    "busiest_orders",
     "TIE_COLUMN",
     "created_in_year",
     "declined_legitimate",

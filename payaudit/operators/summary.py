@@ -1,8 +1,8 @@
-"""Per state and payment method totals of the report."""
+"""Summaries of the report: totals per state and method, busiest orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,24 @@ def summary_by_state(report: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("uf").asc_nulls_first(), F.col("forma_pagamento").asc_nulls_first())
     )
+
+
+def busiest_orders(report: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` orders with the most report rows (declined-but-legitimate attempts).
+
+    Per ``id_pedido``: ``tentativas`` (report rows), ``formas`` (distinct
+    payment methods) and ``valor_total`` (the largest order total among its
+    rows), ranked by attempts, most first, then by id. Counting is combined
+    map-side, so an order holding a large share of the rows costs one partial
+    row per task; the ranking is a top-k, never a full sort.
+    """
+    per_order = report.groupBy("id_pedido").agg(
+        F.count(F.lit(1)).alias("tentativas"),
+        F.count_distinct("forma_pagamento").alias("formas"),
+        F.max("valor_total").alias("valor_total"),
+    )
+    order = [F.col("tentativas").desc(), F.col("id_pedido").asc()]
+    top = per_order.orderBy(*order).limit(k)
+    return top.withColumn(
+        "posicao", F.row_number().over(Window.orderBy(*order)).cast("long")
+    )

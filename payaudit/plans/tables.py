@@ -19,7 +19,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.summary import summary_by_state
+from payaudit.operators.summary import busiest_orders, summary_by_state
 from payaudit.plans.job import backfill_report_years
 from payaudit.plans.report import (
     DEFAULT_YEAR,
@@ -102,6 +102,14 @@ def report_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     return summary_by_state(without_tie_column(report_rows(orders, payments, year)))
 
 
+def report_busiest_orders(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 20
+) -> DataFrame:
+    """The ``k`` orders of the year with the most declined-but-legitimate attempts."""
+    orders, payments = read_tables(spark, root)
+    return busiest_orders(without_tie_column(report_rows(orders, payments, year)), k)
+
+
 def report_overwritten(spark: SparkSession, root: str) -> DataFrame:
     """Write the 2024 report, overwrite it with the 2025 report, read the folder back."""
     orders, payments = read_tables(spark, root)

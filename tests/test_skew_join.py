@@ -115,3 +115,11 @@ def test_hot_key_is_spread_over_tasks(spark):
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_no_cartesian_or_nested_loop_joins(spark):
+    left, right = sides(spark)
+    left_hot = find_hot_keys(left, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
+    right_hot = find_hot_keys(right, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
+    plan = plan_text(skew_join(left, right, "id", left_hot=left_hot, right_hot=right_hot))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

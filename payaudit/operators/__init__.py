@@ -6,7 +6,6 @@ from payaudit.operators.report import (
     TIE_COLUMN,
     created_in_year,
     declined_legitimate,
-    detect_hot_orders,
     join_payments,
     preview,
     report_columns,
@@ -31,7 +30,6 @@ __all__ = [
     "TIE_COLUMN",
     "created_in_year",
     "declined_legitimate",
-    "detect_hot_orders",
     "find_hot_keys",
     "find_hot_keys_on_sides",
     "join_payments",

@@ -20,13 +20,7 @@ from payaudit.functions.columns import (
     row_fingerprint,
 )
 from payaudit.operators.positions import with_positions
-from payaudit.operators.skew import (
-    HOT_KEY_SAMPLE,
-    HOT_KEY_SHARE,
-    HotKey,
-    find_hot_keys_on_sides,
-    skew_join,
-)
+from payaudit.operators.skew import HotKey, skew_join
 from payaudit.schemas import REPORT_SORT_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -70,20 +64,6 @@ def join_payments(
     )
 
 
-def detect_hot_orders(
-    orders: DataFrame,
-    payments: DataFrame,
-    *,
-    min_share: float = HOT_KEY_SHARE,
-    sample_fraction: float = HOT_KEY_SAMPLE,
-) -> tuple[list[HotKey], list[HotKey]]:
-    """Order ids holding a large share of either side's rows (sampled, bounded)."""
-    orders_hot, payments_hot = find_hot_keys_on_sides(
-        [orders, payments], "id_pedido", min_share=min_share, sample_fraction=sample_fraction
-    )
-    return orders_hot, payments_hot
-
-
 def report_columns(joined: DataFrame) -> DataFrame:
     """The report's five columns; the order's ``data_criacao`` becomes ``data_pedido``.
 

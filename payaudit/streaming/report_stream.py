@@ -19,9 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from payaudit.operators.skew import HotKey
-from payaudit.plans.report import DEFAULT_YEAR, pair_rows, prepare_orders, prepare_payments
 from payaudit.operators.report import without_tie_column
+from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE, HotKey, find_hot_keys
+from payaudit.plans.report import DEFAULT_YEAR, pair_rows, prepare_orders, prepare_payments
 from payaudit.schemas import PAYMENTS
 
 logger = logging.getLogger(__name__)
@@ -53,6 +53,22 @@ def payments_stream(
     return reader.format(file_format).load(path)
 
 
+def hot_orders_of_history(
+    payments: DataFrame,
+    *,
+    min_share: float = HOT_KEY_SHARE,
+    sample_fraction: float = HOT_KEY_SAMPLE,
+) -> list[HotKey]:
+    """Order ids holding a large share of the declined-but-legitimate payments
+    already landed (a static DataFrame), to slice them in every micro-batch.
+
+    One sampled aggregation; at most ``1 / min_share`` ids come back.
+    """
+    return find_hot_keys(
+        prepare_payments(payments), "id_pedido", min_share=min_share, sample_fraction=sample_fraction
+    )
+
+
 def report_stream_rows(
     orders: DataFrame,
     payments: DataFrame,

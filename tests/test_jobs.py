@@ -14,7 +14,7 @@ from payaudit.plans import backfill_report_years, run_report_job
 from payaudit.plans.report import declined_legitimate_report
 from payaudit.schemas import REPORT, REPORT_COLUMNS
 from payaudit.sources import read_orders_csv, read_payments_json
-from payaudit.streaming import payments_stream, start_report_stream
+from payaudit.streaming import hot_orders_of_history, payments_stream, start_report_stream
 from tests.conftest import pay, write_orders_csv, write_payments_json
 
 
@@ -145,3 +145,20 @@ def test_stream_appends_and_resumes_without_loss_or_repeats(spark, tmp_path):
     all_payments = read_payments_json(spark, landing)
     expected = bag(declined_legitimate_report(orders, all_payments, 2025))
     assert bag(spark.read.schema(REPORT).parquet(output)) == expected
+
+
+def test_stream_slices_hot_orders_known_from_history(spark, tmp_path):
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders = read_orders_csv(spark, f"{root}/pedidos")
+    landing = str(tmp_path / "landing")
+    records = [pay("p1", "PIX") for _ in range(60)] + [pay(f"q{i}", "BOLETO") for i in range(30)]
+    write_payments_json(landing, records, name="b1.json")
+    history = read_payments_json(spark, landing)
+
+    hot = hot_orders_of_history(history, min_share=0.3, sample_fraction=1.0)
+    assert [h.value for h in hot] == ["p1"]
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = payments_stream(spark, landing)
+    start_report_stream(orders, stream, output, checkpoint, payments_hot=hot, available_now=True).awaitTermination()
+    assert bag(spark.read.schema(REPORT).parquet(output)) == bag(declined_legitimate_report(orders, history, 2025))

@@ -136,6 +136,16 @@ def _salt_count(share: float, partitions: int) -> int:
     return max(2, math.ceil(_SLICES_PER_TASK * share * partitions))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    # The number of reduce tasks a shuffle starts with; some deployments set a
+    # non-numeric value, in which case the cluster's parallelism stands in.
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(setting))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
 def salt_plan(
     left_hot: Iterable[HotKey], right_hot: Iterable[HotKey], partitions: int
 ) -> list[tuple[str, int, int]]:
@@ -193,7 +203,7 @@ def skew_join(
         return left.join(right, key)
     spark: SparkSession = left.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(spark)
     plan = salt_plan(left_hot, right_hot, partitions)
     # At most 2 / min_share rows: small enough to broadcast by construction.
     salts = spark.createDataFrame(plan, _SALTS)

@@ -162,3 +162,17 @@ def test_stream_slices_hot_orders_known_from_history(spark, tmp_path):
     stream = payments_stream(spark, landing)
     start_report_stream(orders, stream, output, checkpoint, payments_hot=hot, available_now=True).awaitTermination()
     assert bag(spark.read.schema(REPORT).parquet(output)) == bag(declined_legitimate_report(orders, history, 2025))
+
+
+def test_backfill_leaves_other_years_alone(spark, tmp_path):
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders = read_orders_csv(spark, f"{root}/pedidos")
+    payments = read_payments_json(spark, f"{root}/pagamentos")
+    output = str(tmp_path / "backfill")
+    backfill_report_years(orders, payments, output, [2024])
+    before_2024 = bag(spark.read.parquet(f"{output}/ano=2024"))
+    backfill_report_years(orders, payments, output, [2025])
+    assert bag(spark.read.parquet(f"{output}/ano=2024")) == before_2024
+    years = {r["ano"] for r in spark.read.parquet(output).select("ano").distinct().collect()}
+    assert years == {2024, 2025}

@@ -63,13 +63,15 @@ def write_report(
     year: int = DEFAULT_YEAR,
     time_zone: str = "UTC",
     preview_rows: int = PREVIEW_ROWS,
+    show_preview: bool = True,
     hot_key_share: float | None = HOT_KEY_SHARE,
     hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> list[Row]:
     """Build the year's report, show its first rows, overwrite ``output_path`` with it.
 
-    Returns the preview rows. Part files, taken in name order, hold the rows
-    in report order. Cached data is released whatever happens.
+    Returns the preview rows, printed as a table unless ``show_preview`` is
+    false. Part files, taken in name order, hold the rows in report order.
+    Cached data is released whatever happens.
     """
     orders_of_year = prepare_orders(orders, year, time_zone).persist(StorageLevel.MEMORY_AND_DISK)
     qualifying = prepare_payments(payments).persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,8 +91,9 @@ def write_report(
         # The report rows are cached now; the sort and write need only them.
         qualifying.unpersist()
         orders_of_year.unpersist()
-        logger.info("Showing the first %d report rows.", len(top))
-        print(format_preview(top))
+        logger.info("First %d report rows:\n%s", len(top), format_preview(top))
+        if show_preview:
+            print(format_preview(top))
         overwrite_parquet(without_tie_column(sort_report(rows)), output_path)
         return top
     finally:
@@ -111,6 +114,7 @@ def run_report_job(
     sep: str = ";",
     header: bool = True,
     preview_rows: int = PREVIEW_ROWS,
+    show_preview: bool = True,
     hot_key_share: float | None = HOT_KEY_SHARE,
     hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> list[Row]:
@@ -132,6 +136,7 @@ def run_report_job(
             year=year,
             time_zone=time_zone,
             preview_rows=preview_rows,
+            show_preview=show_preview,
             hot_key_share=hot_key_share,
             hot_key_sample=hot_key_sample,
         )

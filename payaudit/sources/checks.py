@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
-from urllib.parse import quote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +30,23 @@ def _folder(root: str, name: str) -> str:
 
 
 def _relative(path: Column, root: str) -> Column:
-    # File paths come back as absolute URIs (file:/..., hdfs://host:port/...);
-    # cut them after the root folder's absolute path, which directly follows
-    # the scheme and authority, to get the name relative to the delivery root.
+    # File paths are absolute (file:/..., hdfs://host:port/...); cut them after
+    # the root folder's absolute path, which directly follows the scheme and
+    # authority, to get the name relative to the delivery root.
     parsed = urlparse(root)
     folder = parsed.path if parsed.scheme else os.path.abspath(root)
-    root_path = quote(folder.rstrip("/") + "/", safe="/:@-._~!$&'()*+,;=")
+    root_path = folder.rstrip("/") + "/"
     start = F.instr(path, root_path) + F.lit(len(root_path))
     return path.substr(start, F.lit(1 << 30))
 
 
+def _source_file() -> Column:
+    # The reader reports each row's file as a URI string (a space is %20),
+    # while the file listing gives plain paths; decode the URI so that the
+    # two match. '+' is literal in a URI path, so it is kept as it is.
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def list_files(spark: SparkSession, folder: str, *, recursive: bool) -> DataFrame:
     """One row (``path``) per file in ``folder``; file contents are not read."""
     return (
@@ -60,7 +67,7 @@ def _per_file_verdicts(rows: DataFrame, columns: list[str]) -> DataFrame:
     # required by the query and the reader parses all of them.
     good_row = F.when(F.col(CORRUPT).isNull(), F.struct(*[F.col(c) for c in columns]))
     return (
-        rows.select(F.col("_metadata.file_path").alias("path"), CORRUPT, *columns)
+        rows.select(_source_file().alias("path"), CORRUPT, *columns)
         .groupBy("path")
         .agg(
             F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"),
@@ -123,7 +130,7 @@ def check_strict_ingest(
 
 
 def _row_counts(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("_metadata.file_path").alias("path")).groupBy("path").agg(
+    return rows.select(_source_file().alias("path")).groupBy("path").agg(
         F.count(F.lit(1)).alias("rows")
     )
 

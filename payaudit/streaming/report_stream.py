@@ -79,9 +79,9 @@ def report_stream_rows(
 ) -> DataFrame:
     """Report rows (five columns) for a payment stream joined to static orders.
 
-    ``payments_hot`` names order ids known to hold many payments (from an
-    earlier batch run, say); their payments are spread over several tasks in
-    every micro-batch. Adaptive execution is not available inside streaming
+    ``payments_hot`` names order ids known to hold many payments (see
+    :func:`hot_orders_of_history`); their payments are spread over several
+    tasks in every micro-batch. Adaptive execution is not available inside streaming
     micro-batches, so this is the stream's way to split a hot order.
     """
     rows = pair_rows(

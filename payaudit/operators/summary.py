@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Totals are summed exactly as DECIMAL with this many decimal places, so they
+# do not depend on the order in which partitions are added up.
+TOTAL_SCALE = 6
+
+
 def summary_by_state(report: DataFrame) -> DataFrame:
     """Report rows, distinct orders and total value per (uf, forma_pagamento).
 
-    Counts and sums are combined map-side before the shuffle, so a state or
-    method holding most rows costs one partial row per task; the distinct
-    order count first reduces rows to distinct (group, order) pairs, also
-    map-side. Sorted like the report (NULLs first, strings by bytes).
+    ``valor_total`` is the exact sum of the rows' totals, each rounded to
+    six decimal places, as DECIMAL(38, 6): a DOUBLE sum would change in its
+    last digits with the partitioning. Counts and sums are combined map-side
+    before the shuffle, so a state or method holding most rows costs one
+    partial row per task; the distinct order count first reduces rows to
+    distinct (group, order) pairs, also map-side. Sorted like the report
+    (NULLs first, strings by bytes).
     """
+    exact_total = F.col("valor_total").cast(f"decimal(38,{TOTAL_SCALE})")
     return (
         report.groupBy("uf", "forma_pagamento")
         .agg(
             F.count(F.lit(1)).alias("linhas"),
             F.count_distinct("id_pedido").alias("pedidos"),
-            F.sum("valor_total").alias("valor_total"),
+            F.sum(exact_total).cast(f"decimal(38,{TOTAL_SCALE})").alias("valor_total"),
         )
         .orderBy(F.col("uf").asc_nulls_first(), F.col("forma_pagamento").asc_nulls_first())
     )

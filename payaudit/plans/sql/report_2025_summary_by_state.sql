@@ -1,8 +1,9 @@
--- Per state and payment method of the 2025 report: rows, distinct orders, total value.
+-- Per state and payment method of the 2025 report: rows, distinct orders, and
+-- the exact total value (each row's total rounded to 6 decimals, summed as DECIMAL).
 SELECT o.uf, p.forma_pagamento,
        count(*) AS linhas,
        count(DISTINCT o.id_pedido) AS pedidos,
-       sum(CAST(o.valor_unitario AS DOUBLE) * o.quantidade) AS valor_total
+       CAST(sum(CAST(CAST(o.valor_unitario AS DOUBLE) * o.quantidade AS DECIMAL(38, 6))) AS DECIMAL(38, 6)) AS valor_total
 FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
 WHERE o.data_criacao >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
   AND o.data_criacao < TIMESTAMPTZ '2026-01-01 00:00:00+00'

@@ -15,7 +15,11 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.summary import busiest_orders, summary_by_state
+from payaudit.operators.summary import (
+    busiest_orders,
+    declined_share_by_method_month,
+    summary_by_state,
+)
 from payaudit.operators.skew import (
     HotKey,
     find_hot_keys,
@@ -29,6 +33,7 @@ __all__ = [
     "busiest_orders",
     "TIE_COLUMN",
     "created_in_year",
+    "declined_share_by_method_month",
     "declined_legitimate",
     "find_hot_keys",
     "find_hot_keys_on_sides",

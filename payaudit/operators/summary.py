@@ -1,4 +1,5 @@
-"""Summaries of the report: totals per state and method, busiest orders."""
+"""Summaries: report totals per state and method, busiest orders, and the
+share of declines judged legitimate per method and month."""
 
 from __future__ import annotations
 
@@ -53,3 +54,33 @@ def busiest_orders(report: DataFrame, k: int = 20) -> DataFrame:
     return top.withColumn(
         "posicao", F.row_number().over(Window.orderBy(*order)).cast("long")
     )
+
+
+def declined_share_by_method_month(payments: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Per payment method and month of processing: how many declines were false alarms.
+
+    Columns: ``forma_pagamento``; ``mes``, the first day of the month of
+    ``data_processamento`` in ``time_zone`` (NULL when the date is unknown);
+    ``recusados``, the declined attempts (status false; an unknown status is
+    not a decline); ``recusados_legitimos``, those the fraud assessment judged
+    legitimate (fraude false); ``parcela``, the second over the first.
+    Counting is combined map-side, so a method or month holding most rows
+    costs one partial row per task. The month does not depend on the
+    session's time zone.
+    """
+    session_zone = payments.sparkSession.conf.get("spark.sql.session.timeZone")
+    local_time = F.convert_timezone(
+        F.lit(session_zone), F.lit(time_zone), F.col("data_processamento").cast("timestamp_ntz")
+    )
+    declined = payments.where(F.col("status") == F.lit(False)).select(
+        "forma_pagamento",
+        F.trunc(F.to_date(local_time), "month").alias("mes"),
+        (F.col("avaliacao_fraude").getField("fraude") == F.lit(False)).alias("legitimo"),
+    )
+    counts = declined.groupBy("forma_pagamento", "mes").agg(
+        F.count(F.lit(1)).alias("recusados"),
+        F.count_if(F.col("legitimo")).alias("recusados_legitimos"),
+    )
+    return counts.withColumn(
+        "parcela", F.col("recusados_legitimos").cast("double") / F.col("recusados")
+    ).orderBy(F.col("forma_pagamento").asc_nulls_first(), F.col("mes").asc_nulls_first())

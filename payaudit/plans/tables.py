@@ -19,7 +19,11 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.summary import busiest_orders, summary_by_state
+from payaudit.operators.summary import (
+    busiest_orders,
+    declined_share_by_method_month,
+    summary_by_state,
+)
 from payaudit.plans.job import backfill_report_years
 from payaudit.plans.report import (
     DEFAULT_YEAR,
@@ -114,6 +118,12 @@ def report_busiest_orders(
     return busiest_orders(without_tie_column(report_rows(orders, payments, year)), k)
 
 
+def declined_share_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment method and month (UTC): declines, those judged legitimate, their share."""
+    _, payments = read_tables(spark, root)
+    return declined_share_by_method_month(payments)
+
+
 def report_overwritten(spark: SparkSession, root: str) -> DataFrame:
     """Write the 2024 report, overwrite it with the 2025 report, read the folder back."""
     orders, payments = read_tables(spark, root)

@@ -11,7 +11,6 @@ from payaudit.operators.report import (
     report_columns,
     sort_report,
     sorted_with_positions,
-    tag_payment_rows,
     with_order_total,
     without_tie_column,
 )
@@ -45,7 +44,6 @@ __all__ = [
     "sort_report",
     "sorted_with_positions",
     "summary_by_state",
-    "tag_payment_rows",
     "with_order_total",
     "with_positions",
     "without_tie_column",

@@ -7,7 +7,6 @@ projections into the scans and picks the join strategy.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,14 +16,11 @@ from payaudit.functions.columns import (
     declined_and_legitimate,
     in_calendar_year,
     order_total,
-    row_fingerprint,
 )
 from payaudit.operators.positions import with_positions
 from payaudit.operators.skew import HotKey, skew_join
 from payaudit.schemas import REPORT_SORT_COLUMNS
 
-logger = logging.getLogger(__name__)
-
 # Hidden column carried from the payment row to the report row. It breaks
 # ties in the report's sort, so rows of one very large order (same state,
 # method and date) can still be spread over many sort tasks.
@@ -101,6 +97,7 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def without_tie_column(df: DataFrame) -> DataFrame:
+    """``df`` without the hidden tie-break column, when it has one."""
     return df.drop(TIE_COLUMN) if TIE_COLUMN in df.columns else df
 
 
@@ -119,8 +116,3 @@ def preview(report: DataFrame, k: int = 20) -> DataFrame:
 def sorted_with_positions(report: DataFrame) -> DataFrame:
     """Every report row with ``posicao``, its 1-based place in report order."""
     return without_tie_column(with_positions(sort_report(report), "posicao"))
-
-
-def tag_payment_rows(payments: DataFrame) -> DataFrame:
-    """Add the payment-row fingerprint used to spread ties in the report sort."""
-    return payments.withColumn(TIE_COLUMN, row_fingerprint(*payments.columns))

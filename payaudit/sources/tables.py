@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from payaudit.schemas import ORDERS, PAYMENTS
 
-logger = logging.getLogger(__name__)
-
-
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
     """Orders from Parquet, held to the declared order schema.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payaudit.schemas import ORDERS, PAYMENTS
 
+
 def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
     """Orders from Parquet, held to the declared order schema.
 

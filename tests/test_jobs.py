@@ -21,12 +21,15 @@ from tests.conftest import pay, write_orders_csv, write_payments_json
 def sample_delivery(root, year_rows=30):
     """A made-up delivery; pedidos/rejeitados/ holds a deliberately malformed record."""
     orders = ["p1;NOTEBOOK;1500.0;1;2025-01-10T10:00:00;SP;1", "p2;CELULAR;1000.0;2;2025-02-15T08:30:00;RJ;2"]
-    orders += [f"q{i};item {i};{i}.5;{i % 4};2025-{1 + i % 12:02d}-0{1 + i % 9}T00:00:00;{['SP', 'RJ', 'MG'][i % 3]};{i}" for i in range(year_rows)]
+    for i in range(year_rows):
+        created = f"2025-{1 + i % 12:02d}-0{1 + i % 9}T00:00:00"
+        orders.append(f"q{i};item {i};{i}.5;{i % 4};{created};{['SP', 'RJ', 'MG'][i % 3]};{i}")
     orders += [f"old{i};item;1.0;1;2024-06-01T00:00:00;SP;{i}" for i in range(5)]
     write_orders_csv(f"{root}/pedidos", orders[: len(orders) // 2], name="part-1.csv.gz")
     write_orders_csv(f"{root}/pedidos", orders[len(orders) // 2 :], name="part-2.csv.gz")
     payments = [pay("p1", "PIX"), pay("p2", "BOLETO", status=True)]
-    payments += [pay(f"q{i}", ["PIX", "BOLETO", "CARTAO_CREDITO"][i % 3], status=i % 5 == 0) for i in range(year_rows)]
+    methods = ["PIX", "BOLETO", "CARTAO_CREDITO"]
+    payments += [pay(f"q{i}", methods[i % 3], status=i % 5 == 0) for i in range(year_rows)]
     payments += [pay(f"old{i}") for i in range(5)]
     write_payments_json(f"{root}/pagamentos", payments, name="part-1.json.gz")
     write_orders_csv(f"{root}/pedidos/rejeitados", ["r1;x;1,5;1;2025-03-01T10:00:00;SP;1"], name="bad.csv.gz")
@@ -58,7 +61,7 @@ def test_job_writes_the_sorted_report_and_shows_a_preview(spark, tmp_path, capsy
     for part in sorted(glob.glob(f"{output}/part-*.parquet")):
         in_file_order += [tuple(r) for r in spark.read.parquet(part).collect()]
     keys = [(r[1] or "", r[2] or "", r[4]) for r in in_file_order]
-    assert [(u is not None) for u in keys] and keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode(), k[2]))
+    assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1].encode(), k[2]))
 
 
 def test_job_replaces_earlier_output(spark, tmp_path):

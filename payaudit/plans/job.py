@@ -172,10 +172,10 @@ def backfill_report_years(
 
     All years are computed in one pass (one scan, one join, one sort) and
     written with dynamic partition overwrite, which replaces the folders of
-    the years written and leaves other years alone. Each requested year's
-    folder is first reset to an empty report, so a year that now has no rows
-    does not keep stale ones. Reading ``output_root`` back gives the reports
-    with an ``ano`` column.
+    the years written and leaves other years alone. Requested years that now
+    have no rows are reset to an empty report afterwards, so they keep no
+    stale rows; a run that fails leaves every folder as it was. Reading
+    ``output_root`` back gives the reports with an ``ano`` column.
     """
     years = sorted(set(years))
     if not years:
@@ -205,18 +205,26 @@ def backfill_report_years(
         F.col("data_criacao").alias("data_pedido"),
         TIE_COLUMN,
     )
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most one row per requested year; this also reads every input
+        # record the report needs before anything is written.
+        present = {r["ano"] for r in rows.select("ano").distinct().collect()}
+        ordered = rows.orderBy(F.col("ano").asc(), *report_sort_order(rows))
+        logger.info("Backfilling the report for %s into '%s'.", years, output_root)
+        (
+            without_tie_column(ordered)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ano")
+            .parquet(output_root)
+        )
+    finally:
+        rows.unpersist()
     empty = spark.createDataFrame([], REPORT)
     for y in years:
-        overwrite_parquet(empty, f"{output_root.rstrip('/')}/ano={y}")
-    ordered = rows.orderBy(F.col("ano").asc(), *report_sort_order(rows))
-    logger.info("Backfilling the report for %s into '%s'.", years, output_root)
-    (
-        without_tie_column(ordered)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ano")
-        .parquet(output_root)
-    )
+        if y not in present:
+            overwrite_parquet(empty, f"{output_root.rstrip('/')}/ano={y}")
 
 
 __all__ = [

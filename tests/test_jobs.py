@@ -179,3 +179,16 @@ def test_backfill_leaves_other_years_alone(spark, tmp_path):
     assert bag(spark.read.parquet(f"{output}/ano=2024")) == before_2024
     years = {r["ano"] for r in spark.read.parquet(output).select("ano").distinct().collect()}
     assert years == {2024, 2025}
+
+
+def test_backfill_resets_a_requested_year_that_has_no_rows(spark, tmp_path):
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders = read_orders_csv(spark, f"{root}/pedidos")
+    payments = read_payments_json(spark, f"{root}/pagamentos")
+    output = str(tmp_path / "backfill")
+    spark.range(2).write.parquet(f"{output}/ano=2030")
+    backfill_report_years(orders, payments, output, [2025, 2030])
+    assert spark.read.parquet(f"{output}/ano=2030").count() == 0
+    assert spark.read.parquet(f"{output}/ano=2030").columns == REPORT_COLUMNS
+    assert spark.read.parquet(f"{output}/ano=2025").count() > 0

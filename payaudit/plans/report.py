@@ -104,17 +104,22 @@ def report_rows(
     time_zone: str = "UTC",
     hot_key_share: float | None = HOT_KEY_SHARE,
     hot_key_sample: float = HOT_KEY_SAMPLE,
+    known_hot: tuple[list[HotKey], list[HotKey]] | None = None,
 ) -> DataFrame:
     """Unsorted report rows, carrying the hidden tie-break column.
 
     With ``hot_key_share`` set, a small sampling job runs now to find hot
-    order ids; everything else stays lazy.
+    order ids; everything else stays lazy. ``known_hot`` (hot ids of the
+    orders and of the payments side, from an earlier run say) skips that job.
     """
     orders_of_year = prepare_orders(orders, year, time_zone)
     qualifying = prepare_payments(payments)
-    orders_hot, payments_hot = hot_order_ids(
-        orders_of_year, qualifying, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
-    )
+    if known_hot is not None:
+        orders_hot, payments_hot = known_hot
+    else:
+        orders_hot, payments_hot = hot_order_ids(
+            orders_of_year, qualifying, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
+        )
     return pair_rows(orders_of_year, qualifying, orders_hot=orders_hot, payments_hot=payments_hot)
 
 
@@ -126,6 +131,7 @@ def declined_legitimate_report(
     time_zone: str = "UTC",
     hot_key_share: float | None = HOT_KEY_SHARE,
     hot_key_sample: float = HOT_KEY_SAMPLE,
+    known_hot: tuple[list[HotKey], list[HotKey]] | None = None,
 ) -> DataFrame:
     """The sorted report of orders created in ``year`` with a declined-but-legitimate payment.
 
@@ -136,6 +142,10 @@ def declined_legitimate_report(
     ``forma_pagamento``, ``data_pedido``, ascending, NULLs first, strings by
     UTF-8 bytes.
 
+    Hot order ids are sampled when the plan is built (see :func:`report_rows`;
+    ``known_hot`` skips the sample). For text inputs, :func:`payaudit.plans.job.write_report`
+    parses each input once; here a sample and the report each read them.
+
     A missing input column fails here, while the plan is built; the error is
     logged and re-raised.
     """
@@ -148,6 +158,7 @@ def declined_legitimate_report(
             time_zone=time_zone,
             hot_key_share=hot_key_share,
             hot_key_sample=hot_key_sample,
+            known_hot=known_hot,
         )
         return without_tie_column(sort_report(rows))
     except Exception as error:

@@ -123,3 +123,27 @@ def test_no_cartesian_or_nested_loop_joins(spark):
     right_hot = find_hot_keys(right, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
     plan = plan_text(skew_join(left, right, "id", left_hot=left_hot, right_hot=right_hot))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_known_hot_ids_skip_the_sample_and_give_the_same_report(spark):
+    from payaudit.operators import HotKey as Hot
+
+    orders = spark.createDataFrame(
+        [("big", "SP", 10.0, 1, "2025-03-01 00:00:00")] + [(f"o{i}", "RJ", 1.0, 2, "2025-04-01 00:00:00") for i in range(5)],
+        "id_pedido string, uf string, valor_unitario float, quantidade long, ts string",
+    ).select(
+        "id_pedido", F.lit("x").alias("produto"), "valor_unitario", "quantidade",
+        F.to_timestamp("ts").alias("data_criacao"), "uf", F.lit(1).cast("long").alias("id_cliente"),
+    )
+    payments = spark.createDataFrame(
+        [("big", "PIX", float(i)) for i in range(50)] + [(f"o{i}", "BOLETO", 1.0) for i in range(5)],
+        "id_pedido string, forma_pagamento string, valor_pagamento float",
+    ).select(
+        "id_pedido", "forma_pagamento", "valor_pagamento", F.lit(False).alias("status"),
+        F.lit(None).cast("timestamp").alias("data_processamento"),
+        F.struct(F.lit(False).alias("fraude"), F.lit(0.1).cast("float").alias("score")).alias("avaliacao_fraude"),
+    )
+    plain = declined_legitimate_report(orders, payments, 2025, hot_key_share=None)
+    known = declined_legitimate_report(orders, payments, 2025, known_hot=([], [Hot("big", 0.9)]))
+    assert "Generate" in plan_text(known)
+    assert bag(known) == bag(plain)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payaudit.functions.columns import (
@@ -77,7 +77,7 @@ def report_columns(joined: DataFrame) -> DataFrame:
     )
 
 
-def report_sort_order(df: DataFrame) -> list:
+def report_sort_order(df: DataFrame) -> list[Column]:
     """The report's order: uf, forma_pagamento, data_pedido ascending, NULLs first.
 
     Strings compare by their UTF-8 bytes (Spark's binary collation), so

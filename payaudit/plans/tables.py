@@ -166,3 +166,22 @@ def report_streamed(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     )
     query.awaitTermination()
     return spark.read.schema(REPORT).parquet(f"{work}/output")
+
+
+__all__ = [
+    "all_order_payment_pairs",
+    "declined_legitimate_payment_rows",
+    "declined_share_per_month",
+    "orders_of_year",
+    "orders_with_total",
+    "report_backfill",
+    "report_busiest_orders",
+    "report_columns_of_all_pairs",
+    "report_first_rows",
+    "report_of_year",
+    "report_of_year_sao_paulo",
+    "report_overwritten",
+    "report_positions",
+    "report_streamed",
+    "report_summary",
+]

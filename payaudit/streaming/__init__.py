@@ -2,6 +2,7 @@
 
 from payaudit.streaming.report_stream import (
     hot_orders_of_history,
+    partitioned_orders_of_year,
     payments_stream,
     report_stream_rows,
     start_report_stream,
@@ -9,6 +10,7 @@ from payaudit.streaming.report_stream import (
 
 __all__ = [
     "hot_orders_of_history",
+    "partitioned_orders_of_year",
     "payments_stream",
     "report_stream_rows",
     "start_report_stream",

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,6 +70,26 @@ def hot_orders_of_history(
     )
 
 
+def partitioned_orders_of_year(
+    orders: DataFrame, year: int = DEFAULT_YEAR, time_zone: str = "UTC"
+) -> DataFrame:
+    """The year's orders as the report needs them, hash-partitioned and sorted
+    by order id into ``spark.sql.shuffle.partitions`` parts, and cached.
+
+    Joined to a payment stream, this side then needs no shuffle and no sort
+    in any micro-batch: only the batch's payments are shuffled to match. The
+    cache (memory, spilling to disk) lives until it is unpersisted; lost
+    blocks are recomputed from the orders.
+    """
+    partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        prepare_orders(orders, year, time_zone)
+        .repartition(partitions, "id_pedido")
+        .sortWithinPartitions("id_pedido")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
 def report_stream_rows(
     orders: DataFrame,
     payments: DataFrame,
@@ -76,19 +97,27 @@ def report_stream_rows(
     year: int = DEFAULT_YEAR,
     time_zone: str = "UTC",
     payments_hot: Sequence[HotKey] = (),
+    cache_orders: bool = False,
 ) -> DataFrame:
     """Report rows (five columns) for a payment stream joined to static orders.
 
     ``payments_hot`` names order ids known to hold many payments (see
     :func:`hot_orders_of_history`); their payments are spread over several
-    tasks in every micro-batch. Adaptive execution is not available inside streaming
-    micro-batches, so this is the stream's way to split a hot order.
+    tasks in every micro-batch. Adaptive execution is not available inside
+    streaming micro-batches, so this is the stream's way to split a hot order.
+
+    ``cache_orders`` reads the orders once and keeps them partitioned by id
+    (see :func:`partitioned_orders_of_year`) instead of scanning and shuffling
+    them in every micro-batch; orders added later are then not seen. Slicing
+    hot ids re-partitions that side again, so the two are alternatives for a
+    large orders table.
     """
-    rows = pair_rows(
-        prepare_orders(orders, year, time_zone),
-        prepare_payments(payments),
-        payments_hot=list(payments_hot),
+    orders_of_year = (
+        partitioned_orders_of_year(orders, year, time_zone)
+        if cache_orders
+        else prepare_orders(orders, year, time_zone)
     )
+    rows = pair_rows(orders_of_year, prepare_payments(payments), payments_hot=list(payments_hot))
     return without_tie_column(rows)
 
 
@@ -101,6 +130,7 @@ def start_report_stream(
     year: int = DEFAULT_YEAR,
     time_zone: str = "UTC",
     payments_hot: Sequence[HotKey] = (),
+    cache_orders: bool = False,
     available_now: bool = False,
     processing_time: str | None = None,
     query_name: str | None = None,
@@ -113,7 +143,12 @@ def start_report_stream(
     Restart with the same ``checkpoint_path`` to resume where it stopped.
     """
     rows = report_stream_rows(
-        orders, payments, year=year, time_zone=time_zone, payments_hot=payments_hot
+        orders,
+        payments,
+        year=year,
+        time_zone=time_zone,
+        payments_hot=payments_hot,
+        cache_orders=cache_orders,
     )
     writer = (
         rows.writeStream.format("parquet")

@@ -192,3 +192,17 @@ def test_backfill_resets_a_requested_year_that_has_no_rows(spark, tmp_path):
     assert spark.read.parquet(f"{output}/ano=2030").count() == 0
     assert spark.read.parquet(f"{output}/ano=2030").columns == REPORT_COLUMNS
     assert spark.read.parquet(f"{output}/ano=2025").count() > 0
+
+
+def test_stream_with_cached_partitioned_orders(spark, tmp_path):
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders = read_orders_csv(spark, f"{root}/pedidos")
+    landing = str(tmp_path / "landing")
+    write_payments_json(landing, [pay(f"q{i}", "PIX") for i in range(30)] + [pay("p1")], name="b1.json")
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = payments_stream(spark, landing)
+    query = start_report_stream(orders, stream, output, checkpoint, cache_orders=True, available_now=True)
+    query.awaitTermination()
+    expected = bag(declined_legitimate_report(orders, read_payments_json(spark, landing), 2025))
+    assert bag(spark.read.schema(REPORT).parquet(output)) == expected

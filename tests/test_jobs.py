@@ -206,3 +206,14 @@ def test_stream_with_cached_partitioned_orders(spark, tmp_path):
     query.awaitTermination()
     expected = bag(declined_legitimate_report(orders, read_payments_json(spark, landing), 2025))
     assert bag(spark.read.schema(REPORT).parquet(output)) == expected
+
+
+def test_bad_score_fails_the_job_although_the_report_does_not_show_it(spark, tmp_path):
+    root = str(tmp_path)
+    write_orders_csv(f"{root}/pedidos", ["p1;x;1.0;1;2025-01-10T10:00:00;SP;1"])
+    # Made up for the test: a non-numeric score on a declined, legitimate payment.
+    bad = '{"id_pedido": "p1", "forma_pagamento": "PIX", "status": false, "avaliacao_fraude": {"fraude": false, "score": "alta"}}'
+    write_payments_json(f"{root}/pagamentos", [bad])
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        run_report_job(spark, f"{root}/pedidos", f"{root}/pagamentos", f"{root}/out", show_preview=False)
+    assert not os.path.exists(f"{root}/out")

@@ -217,3 +217,18 @@ def test_bad_score_fails_the_job_although_the_report_does_not_show_it(spark, tmp
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         run_report_job(spark, f"{root}/pedidos", f"{root}/pagamentos", f"{root}/out", show_preview=False)
     assert not os.path.exists(f"{root}/out")
+
+
+def test_preview_table_shows_values_whole_and_nulls():
+    from pyspark.sql import Row
+
+    from payaudit.plans.job import format_preview
+
+    long_id = "x" * 80
+    text = format_preview(
+        [Row(id_pedido=long_id, uf=None, forma_pagamento="PIX", valor_total=59.96999931335449, data_pedido=None)]
+    )
+    lines = text.splitlines()
+    assert lines[1].startswith("|id_pedido") and long_id in lines[3]
+    assert "|NULL|" in lines[3].replace(" ", "") and "59.96999931335449" in lines[3]
+    assert len({len(line) for line in lines}) == 1

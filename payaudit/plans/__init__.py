@@ -4,6 +4,8 @@ table-backed entry points."""
 from payaudit.plans.job import (
     backfill_report_years,
     format_preview,
+    orders_files_to_parquet,
+    payments_files_to_parquet,
     run_report_job,
     write_report,
 )
@@ -22,6 +24,8 @@ __all__ = [
     "backfill_report_years",
     "declined_legitimate_report",
     "format_preview",
+    "orders_files_to_parquet",
+    "payments_files_to_parquet",
     "full_pairs",
     "prepare_orders",
     "prepare_payments",

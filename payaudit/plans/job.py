@@ -147,6 +147,45 @@ def run_report_job(
         raise
 
 
+def orders_files_to_parquet(
+    spark: SparkSession,
+    orders_path: str,
+    output_path: str,
+    *,
+    sep: str = ";",
+    header: bool = True,
+    time_zone: str = "UTC",
+) -> None:
+    """Land delivered order CSV files as a Parquet table, replacing ``output_path``.
+
+    Reads with the declared schema (every column, so any malformed record
+    fails the job), warns when the input is empty. Landing a delivery once
+    lets later reports read columns selectively with pushed-down filters
+    instead of parsing gzip text, which one task per file must do.
+    """
+    try:
+        orders = read_orders_csv(spark, orders_path, sep=sep, header=header, time_zone=time_zone)
+        overwrite_parquet(orders, output_path)
+    except Exception as error:
+        logger.error("Landing orders from '%s' failed: %s", orders_path, error)
+        raise
+
+
+def payments_files_to_parquet(
+    spark: SparkSession, payments_path: str, output_path: str, *, time_zone: str = "UTC"
+) -> None:
+    """Land delivered payment JSON Lines files as a Parquet table, replacing ``output_path``.
+
+    The fraud assessment stays a nested struct. See :func:`orders_files_to_parquet`.
+    """
+    try:
+        payments = read_payments_json(spark, payments_path, time_zone=time_zone)
+        overwrite_parquet(payments, output_path)
+    except Exception as error:
+        logger.error("Landing payments from '%s' failed: %s", payments_path, error)
+        raise
+
+
 def _year_of(column: str, years: list[int], time_zone: str):
     # The calendar year as a chain of literal ranges: exact in any session
     # time zone, and the whole span reaches the scan as one pushed range.
@@ -231,6 +270,8 @@ __all__ = [
     "PREVIEW_ROWS",
     "backfill_report_years",
     "format_preview",
+    "orders_files_to_parquet",
+    "payments_files_to_parquet",
     "run_report_job",
     "write_report",
 ]

@@ -232,3 +232,19 @@ def test_preview_table_shows_values_whole_and_nulls():
     assert lines[1].startswith("|id_pedido") and long_id in lines[3]
     assert "|NULL|" in lines[3].replace(" ", "") and "59.96999931335449" in lines[3]
     assert len({len(line) for line in lines}) == 1
+
+
+def test_landing_deliveries_as_parquet_keeps_rows_and_types(spark, tmp_path):
+    from payaudit.plans import orders_files_to_parquet, payments_files_to_parquet
+    from payaudit.schemas import ORDERS, PAYMENTS
+
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders_files_to_parquet(spark, f"{root}/pedidos", f"{root}/orders_table")
+    payments_files_to_parquet(spark, f"{root}/pagamentos", f"{root}/payments_table")
+    orders = spark.read.schema(ORDERS).parquet(f"{root}/orders_table")
+    payments = spark.read.schema(PAYMENTS).parquet(f"{root}/payments_table")
+    assert bag(orders) == bag(read_orders_csv(spark, f"{root}/pedidos"))
+    assert bag(payments) == bag(read_payments_json(spark, f"{root}/pagamentos"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        orders_files_to_parquet(spark, f"{root}/pedidos/rejeitados", f"{root}/orders_table")

@@ -126,6 +126,11 @@ def run_report_job(
     malformed input record fails the job before the output is touched.
     """
     logger.info("Report job for %d started.", year)
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        logger.warning(
+            "Adaptive query execution is off: join strategies are not revised from"
+            " measured sizes and skewed partitions are not split at run time."
+        )
     try:
         orders = read_orders_csv(spark, orders_path, sep=sep, header=header, time_zone=time_zone)
         payments = read_payments_json(spark, payments_path, time_zone=time_zone)

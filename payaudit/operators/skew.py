@@ -10,9 +10,10 @@ over many tasks:
 * rows of the other side for that key are copied once per salt, so every
   pair still meets exactly once.
 
-Keys that are not hot keep salt 0 and are neither split nor copied, so the
-plan adds only a broadcast lookup for them. Hot keys are found on a sample; the sample
-only chooses where to split, so the join's result never depends on it.
+Keys that are not hot keep slice 0 and are neither split nor copied: their
+rows only pass a broadcast lookup and a one-element explode. Hot keys are
+found on a sample; the sample only chooses where to split, so the join's
+result never depends on it.
 """
 
 from __future__ import annotations

@@ -78,16 +78,19 @@ def partitioned_orders_of_year(
 
     Joined to a payment stream, this side then needs no shuffle and no sort
     in any micro-batch: only the batch's payments are shuffled to match. The
-    cache (memory, spilling to disk) lives until it is unpersisted; lost
-    blocks are recomputed from the orders.
+    cache is built now (one pass over the orders): the planner relies on its
+    partitioning only once it exists. It lives in memory, spilling to disk,
+    until it is unpersisted; lost blocks are recomputed from the orders.
     """
     partitions = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
+    cached = (
         prepare_orders(orders, year, time_zone)
         .repartition(partitions, "id_pedido")
         .sortWithinPartitions("id_pedido")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    cached.count()
+    return cached
 
 
 def report_stream_rows(

@@ -248,3 +248,39 @@ def test_landing_deliveries_as_parquet_keeps_rows_and_types(spark, tmp_path):
     assert bag(payments) == bag(read_payments_json(spark, f"{root}/pagamentos"))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         orders_files_to_parquet(spark, f"{root}/pedidos/rejeitados", f"{root}/orders_table")
+
+
+def test_partitioned_orders_need_no_shuffle_in_the_join(spark, tmp_path):
+    from tests.conftest import plan_text
+
+    from payaudit.plans.report import prepare_payments
+    from payaudit.streaming import partitioned_orders_of_year
+
+    root = str(tmp_path)
+    sample_delivery(root)
+    orders = read_orders_csv(spark, f"{root}/pedidos")
+    payments = read_payments_json(spark, f"{root}/pagamentos")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    static = partitioned_orders_of_year(orders, 2025)
+    try:
+        joined = static.join(prepare_payments(payments), "id_pedido")
+        plan = plan_text(joined)
+        # Only the payments side is shuffled to meet the join; the orders'
+        # own partitioning happened once, inside the cache.
+        assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert "InMemoryTableScan" in plan
+        assert bag(joined.drop("_payment_fingerprint")) == bag(
+            prepare_orders_join(orders, payments)
+        )
+    finally:
+        static.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def prepare_orders_join(orders, payments):
+    from payaudit.plans.report import prepare_orders, prepare_payments
+
+    return prepare_orders(orders, 2025).join(prepare_payments(payments), "id_pedido").drop(
+        "_payment_fingerprint"
+    )

@@ -12,10 +12,12 @@ gives.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,9 @@ WORD = re.compile(rf"{SPACE}*[^{SPACE}\t\n]+|{SPACE}+|[\t\n]")
 #: Longer words, and those with repeated spaces or unknown characters, are
 #: merged one at a time.
 LONGEST = 48
+#: Words remembered by a task, and characters encoded at a time.
+MAX_WORDS = 1_000_000
+BLOCK_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1) << 40
 
@@ -54,10 +59,21 @@ class PieceModel:
     keys: np.ndarray
     ids: np.ndarray
 
+    def __post_init__(self) -> None:
+        # Most substrings are no pieces; a table over the hashes' first bits
+        # rules most of these out before the sorted keys are searched.
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.keys >> np.uint64(44)] = True
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with these hashes, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], -1)
+        found = np.full(len(hashes), -1, np.int32)
+        maybe = np.flatnonzero(self.possible[hashes >> np.uint64(44)])
+        sought = hashes[maybe]
+        at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+        hit = self.keys[at] == sought
+        found[maybe[hit]] = self.ids[at[hit]]
+        return found
 
 
 def load_piece_model(path: str) -> PieceModel:
@@ -184,16 +200,16 @@ def viterbi(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray
     Returns a matrix with each word's ids at the end of its row, and their
     number; a word that needs bytes has 0.
     """
-    count, size = len(words), len(words[0])
-    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(count, size)
+    size = len(words[0])
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size)
     power = power_of_base(int(model.length.max()))
-    prefix = np.zeros((size + 1, count), np.uint64)
+    prefix = np.zeros((size + 1, len(words)), np.uint64)
     for i in range(size):
         prefix[i + 1] = prefix[i] * BASE + chars[:, i] + np.uint64(1)
 
-    last = np.full((size + 1, count), -1)
+    last = np.full((size + 1, len(words)), -1, np.int32)
     for end in range(1, size + 1):
-        todo = np.arange(count)
+        todo = np.arange(len(words))
         for length in range(min(end, len(power) - 1), 0, -1):
             start = end - length
             piece = model.find(prefix[end, todo] - prefix[start, todo] * power[length])
@@ -207,8 +223,8 @@ def viterbi(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray
             if not len(todo):
                 break
 
-    ids, counts = np.zeros((count, size), np.int64), np.zeros(count, np.int64)
-    rows, end = np.flatnonzero(last[size] >= 0), np.full(count, size)
+    ids, counts = np.zeros((len(words), size), np.int32), np.zeros(len(words), np.int64)
+    rows, end = np.flatnonzero(last[size] >= 0), np.full(len(words), size)
     while len(rows):
         piece = last[end[rows], rows]
         counts[rows] += 1
@@ -218,38 +234,69 @@ def viterbi(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray
     return ids, counts
 
 
-def encode_words(words: list[str], model: PieceModel) -> list[np.ndarray]:
-    """Ids of each word."""
-    out: list[np.ndarray | None] = [None] * len(words)
-    of_length: dict[int, list[int]] = {}
-    for i, word in enumerate(words):
-        if len(word) <= LONGEST and not word.startswith(SPACE * 2):
-            of_length.setdefault(len(word), []).append(i)
-    for length, members in of_length.items():
-        ids, counts = viterbi([words[i] for i in members], model)
-        for i, row, count in zip(members, ids, counts):
-            if count:
-                out[i] = row[length - count :]
-    return [np.array(merged_ids(words[i], model)) if ids is None else ids for i, ids in enumerate(out)]
-
-
-def encode_texts(texts: list[str], model: PieceModel) -> list[np.ndarray]:
-    """Ids of each whole text; every distinct word is encoded once."""
-    words = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-    counts = np.array([len(of_text) for of_text in words])
-    codes, distinct = pd.factorize(np.array([w for of_text in words for w in of_text], object))
-    if not len(codes):
-        return [np.zeros(0, np.int32)] * len(texts)
-    encoded = encode_words(list(distinct), model)
-    sizes = np.array([len(ids) for ids in encoded])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    flat = np.concatenate(encoded).astype(np.int32)
-    # Ids of all words in text order: each word's run of ids, one after the other.
-    runs = sizes[codes]
-    begins = np.cumsum(runs) - runs
-    ids = flat[np.repeat(starts[codes] - begins, runs) + np.arange(runs.sum())]
-    ends = np.concatenate([[0], np.cumsum(runs)])[np.cumsum(counts)]
-    return np.split(ids, ends[:-1])
+class PieceEncoder:
+    """Encodes texts; remembers the words of earlier ones, up to ``MAX_WORDS``."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = defaultdict(count().__next__)
+        #: Each word's ids are ``sizes`` entries of ``ids`` from ``starts`` on.
+        self.ids = np.zeros(0, np.int32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __call__(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text."""
+        block, chars = [], 0
+        for text in texts:
+            block.append(text)
+            chars += len(text)
+            if chars >= BLOCK_CHARS:
+                yield from self._encode(block)
+                block, chars = [], 0
+        if block:
+            yield from self._encode(block)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.words) > MAX_WORDS:
+            self._forget()
+        known = len(self.words)
+        codes, counts = [], []
+        for text in texts:
+            words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+            codes += map(self.words.__getitem__, words)
+            counts.append(len(words))
+        self._learn(list(islice(self.words, known, None)))
+        # Ids of all words in text order: each word's run, one after the other.
+        codes = np.array(codes, np.int64)
+        runs = self.sizes[codes]
+        ends = np.cumsum(runs)
+        ids = self.ids[np.repeat(self.starts[codes] - ends + runs, runs) + np.arange(runs.sum())]
+        borders = np.concatenate([[0], ends])[np.cumsum(counts)]
+        return np.split(ids, borders[:-1])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, those of a length together."""
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        of_length: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            if len(word) <= LONGEST and not word.startswith(SPACE * 2):
+                of_length.setdefault(len(word), []).append(i)
+        parts, end = [self.ids], len(self.ids)
+        for length, members in of_length.items():
+            ids, found = viterbi([words[i] for i in members], self.model)
+            parts.append(ids[np.arange(length) >= length - found[:, None]])
+            sizes[members] = found
+            starts[members] = end + np.cumsum(found) - found
+            end += len(parts[-1])
+        for i in np.flatnonzero(sizes == 0):
+            parts.append(np.array(merged_ids(words[i], self.model), np.int32))
+            starts[i], sizes[i] = end, len(parts[-1])
+            end += sizes[i]
+        self.ids = np.concatenate(parts)
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
 
 
 def decode_ids(ids: np.ndarray, spelled: list[bytes]) -> str:
@@ -278,8 +325,9 @@ def encode_pieces(
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode_texts = PieceEncoder(model)
         for batch in batches:
-            yield pd.Series(encode_texts([value or "" for value in batch], model), dtype=object)
+            yield pd.Series(list(encode_texts(value or "" for value in batch)), dtype=object)
 
     return documents.withColumn(into, encode(F.col(text)))
 

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from payaudit.llm.exact_dedup import deduplicate
 from payaudit.llm.language_id import identify_language, learn_language_dictionaries
+from payaudit.llm.license_scan import scan_licenses
+from payaudit.llm.license_texts import known_licenses
+from payaudit.llm.ngram_scores import score_documents
 from payaudit.llm.packing import pack_documents
+from payaudit.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from payaudit.llm.quality_classifier import learn_quality, score_quality
 from payaudit.llm.quality_rules import learn_decision_list
 from payaudit.llm.simhash import near_duplicates
 from payaudit.llm.text_statistics import with_text_statistics
+from payaudit.llm.warc import read_archives, write_archives
+from payaudit.sources.workspace import new_work_folder
 
 #: Scores from here on count as good text.
 GOOD_SCORE = 0.3
@@ -105,3 +111,34 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     found = near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_distance=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding gives its text back."""
+    model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
+    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
+        F.xxhash64("piece_ids").alias("ids_xxhash64"),
+        (F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")).alias("restored"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder and read back."""
+    archives = new_work_folder(spark, "page-archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document is or names on a line."""
+    known = spark.createDataFrame(known_licenses(), "license string, text string")
+    return scan_licenses(table(spark, folder, "documents"), known)
+
+
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under an n-gram model of all documents."""
+    return score_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

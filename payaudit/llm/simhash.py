@@ -78,18 +78,18 @@ def segment_plan(max_distance: int, segments: int) -> list[tuple[int, int, int]]
     return plan
 
 
-def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int = 3) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints within ``max_distance`` bits.
-
-    ``fingerprints`` has one column of distinct longs. A pair can appear more
-    than once. Each of n fingerprints meets about n / 2**(64 / segments) others
-    by chance for every value it searches: use two segments, with more values
-    to search, beyond some hundred million.
+def near_groups(groups: DataFrame, max_distance: int, segments: int = 3) -> DataFrame:
+    """Pairs ``a`` < ``b`` of groups that hold fingerprints within ``max_distance`` bits.
+
+    ``groups`` has distinct longs in ``fingerprint`` and the group of each in
+    ``component``. A pair can appear more than once. Each of n fingerprints
+    meets about n / 2**(64 / segments) others by chance for every value it
+    searches: use two segments, with more values to search, beyond some hundred
+    million.
     """
-    column = fingerprints.columns[0]
     entries, probes = [], []
     for number, (first, width, radius) in enumerate(segment_plan(max_distance, segments)):
-        value = F.shiftrightunsigned(F.col(column), first).bitwiseAND((1 << width) - 1)
+        value = F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1)
         ball = [
             sum(1 << bit for bit in bits)
             for size in range(radius + 1)
@@ -98,10 +98,16 @@ def near_pairs(fingerprints: DataFrame, max_distance: int, segments: int = 3) ->
         slot = F.lit(number << 60).cast("long")
         entries.append(value.bitwiseOR(slot))
         probes += [value.bitwiseXOR(F.lit(mask).cast("long")).bitwiseOR(slot) for mask in ball]
-    table = fingerprints.select(F.col(column).alias("a"), F.explode(F.array(*entries)).alias("slot"))
-    search = fingerprints.select(F.col(column).alias("b"), F.explode(F.array(*probes)).alias("slot"))
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return table.join(search, "slot").filter((F.col("a") < F.col("b")) & (distance <= max_distance)).select("a", "b")
+    table = groups.select(
+        F.col("fingerprint").alias("x"), F.col("component").alias("a"), F.explode(F.array(*entries)).alias("slot")
+    )
+    search = groups.select(
+        F.col("fingerprint").alias("y"), F.col("component").alias("b"), F.explode(F.array(*probes)).alias("slot")
+    )
+    near = F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_distance
+    return table.join(search, "slot").filter((F.col("a") != F.col("b")) & near).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
 
 
 def near_duplicates(
@@ -124,15 +130,20 @@ def near_duplicates(
     folder = new_work_folder(spark, "simhash")
     with_fingerprint(documents.select(key, text), shingle_words, text).drop(text).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    rows.groupBy("fingerprint").agg(F.min(key).alias("smallest")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-
-    linked = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
-    grouped = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    grouped.select("fingerprint", "component").join(smallest, "component").drop("component").write.parquet(
+    rows.groupBy("fingerprint").agg(F.min(key).alias("smallest")).withColumn(
+        "component", F.col("fingerprint")
+    ).write.parquet(f"{folder}/0")
+    groups = spark.read.parquet(f"{folder}/0")
+    # The closest are joined first. Many copies that differ slightly are then few
+    # groups, and links within a group are not sought again.
+    for distance in sorted({max_distance // 2, max_distance}):
+        joined = connected_components(near_groups(groups, distance)).withColumnRenamed("component", "joined")
+        groups.join(joined, F.col("component") == F.col("node"), "left").select(
+            "fingerprint", "smallest", F.coalesce("joined", "component").alias("component")
+        ).write.parquet(f"{folder}/{distance + 1}")
+        groups = spark.read.parquet(f"{folder}/{distance + 1}")
+    smallest = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    groups.select("fingerprint", "component").join(smallest, "component").drop("component").write.parquet(
         f"{folder}/groups"
     )
     return rows.join(spark.read.parquet(f"{folder}/groups"), "fingerprint").select(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payaudit.llm.packing import load_byte_bpe
+from payaudit.llm.packing import load_byte_bpe, token_ids
 from payaudit.sources.workspace import new_work_folder
 
 BACKOFF = 0.4
@@ -44,7 +44,7 @@ def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -
         if encoding.n_vocab > MAX_IDS:
             raise ValueError(f"the tokenizer has more than {MAX_IDS} ids")
         for batch in batches:
-            ids = (encoding.encode_to_numpy(value or "", allowed_special="all") for value in batch)
+            ids = (token_ids(encoding, value or "") for value in batch)
             yield pd.Series([x.astype("<u2").tobytes() for x in ids], dtype=object)
 
     return documents.withColumn(into, encode(F.col(text)))

@@ -50,6 +50,13 @@ def load_byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text; special tokens written in it get their own ids."""
+    # The search for special tokens is slow, so it is left to texts that have any.
+    special = {token for token in encoding.special_tokens_set if token in text}
+    return encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+
+
 def piece_lengths(length: int, capacity: int) -> list[int]:
     """``length`` as whole capacities followed by falling powers of two."""
     whole, rest = divmod(length, capacity)
@@ -94,7 +101,7 @@ def pack_documents(
         for batch in batches:
             key_type = batch.column(0).type
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode.encode_to_numpy(value.as_py(), allowed_special="all")
+                ids = token_ids(encode, value.as_py())
                 packer.add(doc, np.append(ids, end_id).astype("<u4"))
                 if packer.held_bytes >= BATCH_BYTES:
                     yield to_batch(packer.take(), key_type)

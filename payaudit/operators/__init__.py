@@ -22,7 +22,6 @@ from payaudit.operators.summary import (
 from payaudit.operators.skew import (
     HotKey,
     find_hot_keys,
-    find_hot_keys_on_sides,
     salt_plan,
     skew_join,
 )
@@ -35,7 +34,6 @@ __all__ = [
     "declined_share_by_method_month",
     "declined_legitimate",
     "find_hot_keys",
-    "find_hot_keys_on_sides",
     "join_payments",
     "preview",
     "report_columns",

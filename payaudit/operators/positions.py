@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payaudit.sources.workspace import new_work_folder
+
 # monotonically_increasing_id() puts the task index in the upper 31 bits and
 # the row's index within the task in the lower 33 bits.
 _LOCAL_BITS = 33
@@ -21,10 +23,15 @@ def with_positions(sorted_df: DataFrame, name: str = "posicao") -> DataFrame:
 
     ``sorted_df`` must be globally sorted (``orderBy``), so that task i holds
     rows that all come before those of task i + 1. Positions run 1..n without
-    gaps or repeats. Rows tied on every sort key may swap positions between
+    gaps or repeats. The rows are written to the shared folder now and read back,
+    in no particular order. Rows tied on every sort key may swap positions between
     runs; break ties in the sort when that matters.
     """
-    tagged = sorted_df.withColumn("_row_id", F.monotonically_increasing_id()).select(
+    # The numbers are written with the rows. Computed twice, once to count and once
+    # to number, the sort could deal the rows to its tasks in two different ways.
+    folder = new_work_folder(sorted_df.sparkSession, "positions")
+    sorted_df.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(folder)
+    tagged = sorted_df.sparkSession.read.parquet(folder).select(
         "*",
         F.shiftright("_row_id", _LOCAL_BITS).alias("_task"),
         F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
@@ -35,8 +42,6 @@ def with_positions(sorted_df: DataFrame, name: str = "posicao") -> DataFrame:
     offsets = per_task.select(
         "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    out_columns = [c for c in sorted_df.columns]
-    return (
-        tagged.join(F.broadcast(offsets), "_task")
-        .select(*out_columns, (F.col("_offset") + F.col("_local") + 1).alias(name))
+    return tagged.join(F.broadcast(offsets), "_task").select(
+        *sorted_df.columns, (F.col("_offset") + F.col("_local") + 1).alias(name)
     )

@@ -10,6 +10,10 @@ over many tasks:
 * rows of the other side for that key are copied once per salt, so every
   pair still meets exactly once.
 
+Adaptive execution splits large partitions too, but it goes by compressed size:
+rows of one key with few other columns compress to almost nothing, so a slow
+task can look small. The join here is for those cases.
+
 Keys that are not hot keep slice 0 and are neither split nor copied: their
 rows only pass a broadcast lookup and a one-element explode. Hot keys are
 found on a sample; the sample only chooses where to split, so the join's
@@ -18,7 +22,6 @@ result never depends on it.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -29,16 +32,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from payaudit.functions.columns import row_fingerprint
 
-logger = logging.getLogger(__name__)
-
 # A key is hot when it holds at least this share of a side's rows; at most
 # 1 / HOT_KEY_SHARE keys per side can be hot.
-HOT_KEY_SHARE = 0.001
-# Fraction of rows sampled to find hot keys. With at least 50 sampled hits
-# required, keys are found once a side has some hundreds of millions of rows,
-# the size at which one key can overload a task; below that adaptive execution
-# copes on its own.
-HOT_KEY_SAMPLE = 0.0001
+HOT_KEY_SHARE = 0.01
+# Rows sampled to find hot keys. A smaller table is looked at whole, so keys are
+# found by the same rule at every size.
+HOT_KEY_SAMPLE_ROWS = 100_000
 
 _SALTS = StructType(
     [
@@ -57,74 +56,25 @@ class HotKey:
     share: float
 
 
-def find_hot_keys_on_sides(
-    sides: Sequence[DataFrame],
-    key: str,
-    *,
-    min_share: float = HOT_KEY_SHARE,
-    sample_fraction: float = HOT_KEY_SAMPLE,
-    min_sample_rows: int = 50,
-    seed: int = 7,
-) -> list[list[HotKey]]:
-    """For each DataFrame in ``sides``, the keys holding at least ``min_share`` of its rows.
-
-    The shares are estimated on a sample, for all sides in one Spark job. At
-    most ``1 / min_share`` keys per side can reach that share, so what comes
-    back to the driver is bounded whatever the size of the data. A key must
-    also appear ``min_sample_rows`` times in the sample: on small data no key
-    is worth splitting, and sampling noise should not make one look hot. Key
-    counts are combined map-side before they are shuffled.
+def find_hot_keys(
+    df: DataFrame, key: str, *, min_share: float = HOT_KEY_SHARE, sample_rows: int = HOT_KEY_SAMPLE_ROWS
+) -> list[HotKey]:
+    """Keys holding at least ``min_share`` of ``df``'s rows with a key.
+
+    The shares are estimated on about ``sample_rows`` rows. At most
+    ``1 / min_share`` keys can reach that share, so what comes back to the
+    driver is bounded whatever the size of the data. Counts are combined
+    map-side before they are shuffled.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
-    sampled = None
-    for index, df in enumerate(sides):
-        part = df.select(F.lit(index).alias("_side"), F.col(key).alias("_key")).where(
-            F.col("_key").isNotNull()
-        )
-        if sample_fraction < 1:
-            part = part.sample(fraction=sample_fraction, seed=seed)
-        sampled = part if sampled is None else sampled.unionByName(part)
-    counts = sampled.groupBy("_side", "_key").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per side: the sample's size, to turn counts into shares.
-    totals = counts.groupBy("_side").agg(F.sum("_n").alias("_total"))
-    threshold = F.greatest(F.lit(float(min_sample_rows)), F.col("_total") * F.lit(min_share))
-    rows = (
-        counts.join(F.broadcast(totals), "_side")
-        .where(F.col("_n") >= threshold)
-        .select("_side", "_key", (F.col("_n") / F.col("_total")).alias("_share"))
-        .collect()
-    )
-    found: list[list[HotKey]] = [[] for _ in sides]
-    for row in rows:
-        found[row["_side"]].append(HotKey(row["_key"], row["_share"]))
-    for index, hot in enumerate(found):
-        if hot:
-            logger.info(
-                "Hot values of %s on side %d: %d (largest share %.3f)",
-                key, index, len(hot), max(h.share for h in hot),
-            )
-    return found
-
-
-def find_hot_keys(
-    df: DataFrame,
-    key: str,
-    *,
-    min_share: float = HOT_KEY_SHARE,
-    sample_fraction: float = HOT_KEY_SAMPLE,
-    min_sample_rows: int = 50,
-    seed: int = 7,
-) -> list[HotKey]:
-    """Keys holding at least ``min_share`` of ``df``'s rows (see :func:`find_hot_keys_on_sides`)."""
-    return find_hot_keys_on_sides(
-        [df],
-        key,
-        min_share=min_share,
-        sample_fraction=sample_fraction,
-        min_sample_rows=min_sample_rows,
-        seed=seed,
-    )[0]
+    keys = df.select(F.col(key).alias("key")).where(F.col("key").isNotNull())
+    rows = keys.count()
+    if rows > sample_rows:
+        keys = keys.sample(fraction=sample_rows / rows, seed=7)
+    share = F.col("count") / max(1, min(rows, sample_rows))
+    found = keys.groupBy("key").count().where(share >= min_share).select("key", share.alias("share"))
+    return [HotKey(*row) for row in found.collect()]
 
 
 # Slices per average task's worth of a hot key's rows. Slices land on tasks by
@@ -214,7 +164,4 @@ def skew_join(
     return left_s.join(right_s, slice_keys).drop("_salt_left_salts", "_salt_right_salts")
 
 
-__all__ = [
-    "HOT_KEY_SAMPLE",
-    "HOT_KEY_SHARE",
-    "HotKey", "find_hot_keys", "find_hot_keys_on_sides", "salt_plan", "skew_join"]
+__all__ = ["HOT_KEY_SAMPLE_ROWS", "HOT_KEY_SHARE", "HotKey", "find_hot_keys", "salt_plan", "skew_join"]

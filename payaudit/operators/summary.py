@@ -17,19 +17,21 @@ def summary_by_state(report: DataFrame) -> DataFrame:
 
     ``valor_total`` is the exact sum of the rows' totals, each rounded to
     six decimal places, as DECIMAL(38, 6): a DOUBLE sum would change in its
-    last digits with the partitioning. Counts and sums are combined map-side
+    last digits with the partitioning. ``fora_do_total`` counts the rows whose
+    total is NaN or too large for that type; the sum leaves them out. Counts and sums are combined map-side
     before the shuffle, so a state or method holding most rows costs one
     partial row per task; the distinct order count first reduces rows to
     distinct (group, order) pairs, also map-side. Sorted like the report
     (NULLs first, strings by bytes).
     """
-    exact_total = F.col("valor_total").cast(f"decimal(38,{TOTAL_SCALE})")
+    exact_total = F.col("valor_total").try_cast(f"decimal(38,{TOTAL_SCALE})")
     return (
         report.groupBy("uf", "forma_pagamento")
         .agg(
             F.count(F.lit(1)).alias("linhas"),
             F.count_distinct("id_pedido").alias("pedidos"),
-            F.sum(exact_total).cast(f"decimal(38,{TOTAL_SCALE})").alias("valor_total"),
+            F.try_sum(exact_total).cast(f"decimal(38,{TOTAL_SCALE})").alias("valor_total"),
+            F.count_if(F.col("valor_total").isNotNull() & exact_total.isNull()).alias("fora_do_total"),
         )
         .orderBy(F.col("uf").asc_nulls_first(), F.col("forma_pagamento").asc_nulls_first())
     )

@@ -1,8 +1,7 @@
 """Batch jobs that write the report: from delivered files, from tables, per year.
 
-The job reads each input once. The inputs' report-relevant rows are cached
-after parsing, so the hot-key sample, the preview and the write all reuse
-them. The preview is computed before the output folder is touched: every
+The job reads each input once: the report's rows are cached, and the preview and
+the write both use them. The preview is computed before the output folder is touched: every
 malformed record the report reads fails the job while the previous report is
 still intact.
 """
@@ -25,13 +24,10 @@ from payaudit.operators.report import (
     sort_report,
     without_tie_column,
 )
-from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE
 from payaudit.plans.report import (
     DEFAULT_YEAR,
-    hot_order_ids,
-    pair_rows,
-    prepare_orders,
     prepare_payments,
+    report_rows,
 )
 from payaudit.schemas import REPORT, REPORT_COLUMNS
 from payaudit.sources.files import read_orders_csv, read_payments_json
@@ -64,43 +60,30 @@ def write_report(
     time_zone: str = "UTC",
     preview_rows: int = PREVIEW_ROWS,
     show_preview: bool = True,
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
+    parse_all: bool = False,
 ) -> list[Row]:
     """Build the year's report, show its first rows, overwrite ``output_path`` with it.
 
-    Returns the preview rows, printed as a table unless ``show_preview`` is
+    With ``parse_all``, meant for text files, a malformed order of any year fails
+    the run. Returns the preview rows, printed as a table unless ``show_preview`` is
     false. Part files, taken in name order, hold the rows in report order.
     Cached data is released whatever happens.
     """
-    orders_of_year = prepare_orders(orders, year, time_zone).persist(StorageLevel.MEMORY_AND_DISK)
-    qualifying = prepare_payments(payments).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = None
+    rows = report_rows(orders, payments, year, time_zone=time_zone, parse_all=parse_all)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        orders_hot, payments_hot = hot_order_ids(
-            orders_of_year, qualifying, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
-        )
-        rows = pair_rows(
-            orders_of_year, qualifying, orders_hot=orders_hot, payments_hot=payments_hot
-        ).persist(StorageLevel.MEMORY_AND_DISK)
         # The top-k reads every report row, so it also parses every input
         # record the report needs, before anything is written.
         top = preview(rows, preview_rows).drop("posicao").collect() if preview_rows > 0 else []
         if preview_rows <= 0:
             rows.count()
-        # The report rows are cached now; the sort and write need only them.
-        qualifying.unpersist()
-        orders_of_year.unpersist()
         logger.info("First %d report rows:\n%s", len(top), format_preview(top))
         if show_preview:
             print(format_preview(top))
         overwrite_parquet(without_tie_column(sort_report(rows)), output_path)
         return top
     finally:
-        if rows is not None:
-            rows.unpersist()
-        qualifying.unpersist()
-        orders_of_year.unpersist()
+        rows.unpersist()
 
 
 def run_report_job(
@@ -115,8 +98,6 @@ def run_report_job(
     header: bool = True,
     preview_rows: int = PREVIEW_ROWS,
     show_preview: bool = True,
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> list[Row]:
     """The whole job: delivered order CSV and payment JSON files in, Parquet report out.
 
@@ -142,8 +123,7 @@ def run_report_job(
             time_zone=time_zone,
             preview_rows=preview_rows,
             show_preview=show_preview,
-            hot_key_share=hot_key_share,
-            hot_key_sample=hot_key_sample,
+            parse_all=True,
         )
         logger.info("Report job for %d finished.", year)
         return top
@@ -209,8 +189,6 @@ def backfill_report_years(
     years: Iterable[int],
     *,
     time_zone: str = "UTC",
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
 ) -> None:
     """Write each year's report to its own folder ``<output_root>/ano=<year>``.
 
@@ -236,10 +214,7 @@ def backfill_report_years(
         .where(F.col("ano").isNotNull())
     )
     qualifying = prepare_payments(payments)
-    orders_hot, payments_hot = hot_order_ids(
-        orders_span, qualifying, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
-    )
-    joined = join_payments(orders_span, qualifying, orders_hot=orders_hot, payments_hot=payments_hot)
+    joined = join_payments(orders_span, qualifying)
     rows = joined.select(
         "ano",
         "id_pedido",

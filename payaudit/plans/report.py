@@ -6,7 +6,7 @@ qualifying (order row, payment row) pair:
 
     Sort [uf, forma_pagamento, data_pedido]
     └─ Project [id_pedido, uf, forma_pagamento, valor_total, data_pedido]
-       └─ Join Inner on id_pedido            (hot ids spread over many tasks)
+       └─ Join Inner on id_pedido            (large orders split by AQE)
           ├─ Filter data_criacao in [Y-01-01, Y+1-01-01)   pushed to the scan
           │  └─ orders, pruned to 4 columns, valor_total = price * quantity
           └─ Filter status = false AND avaliacao_fraude.fraude = false
@@ -18,11 +18,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from payaudit.functions.columns import row_fingerprint
+from payaudit.functions.columns import in_calendar_year, row_fingerprint
 from payaudit.operators.report import (
     TIE_COLUMN,
-    created_in_year,
     declined_legitimate,
     join_payments,
     report_columns,
@@ -30,108 +30,64 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
-from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE, HotKey, find_hot_keys_on_sides
+from payaudit.operators.skew import find_hot_keys
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_YEAR = 2025
 
-# Payment columns hashed into the tie-break fingerprint: they vary between the
-# attempts of one order, and add little to what the scan must read.
+# Payment columns hashed into the tie-break fingerprint, as far as the table has
+# them: they vary between the attempts of one order, and add little to what the
+# scan must read.
 _FINGERPRINT_COLUMNS = ["valor_pagamento", "data_processamento"]
 
 
-def prepare_orders(orders: DataFrame, year: int, time_zone: str = "UTC") -> DataFrame:
-    """Orders of the year with their total, pruned to the columns the report uses."""
+def prepare_orders(
+    orders: DataFrame, year: int, time_zone: str = "UTC", *, parse_all: bool = False
+) -> DataFrame:
+    """Orders of the year with their total, pruned to the columns the report uses.
+
+    The year reaches the scan as a pushed filter. A text source then skips rows
+    of other years before it has parsed them; with ``parse_all`` the filter stays
+    above the scan, so that a malformed order of any year fails the read.
+    """
+    in_year = in_calendar_year("data_criacao", year, time_zone)
     return (
-        orders.transform(with_order_total)
-        .transform(lambda df: created_in_year(df, year, time_zone))
+        with_order_total(orders)
+        .where(F.coalesce(in_year, F.lit(False)) if parse_all else in_year)
         .select("id_pedido", "uf", "valor_total", "data_criacao")
     )
 
 
 def prepare_payments(payments: DataFrame) -> DataFrame:
     """Declined-but-legitimate payments, pruned to what the report uses."""
+    varying = [c for c in _FINGERPRINT_COLUMNS if c in payments.columns]
     return payments.transform(declined_legitimate).select(
         "id_pedido",
         "forma_pagamento",
-        row_fingerprint("id_pedido", "forma_pagamento", *_FINGERPRINT_COLUMNS).alias(TIE_COLUMN),
+        row_fingerprint("id_pedido", "forma_pagamento", *varying).alias(TIE_COLUMN),
     )
 
 
-def pair_rows(
-    orders_of_year: DataFrame,
-    qualifying_payments: DataFrame,
-    *,
-    orders_hot: list[HotKey] | tuple = (),
-    payments_hot: list[HotKey] | tuple = (),
-) -> DataFrame:
-    """Unsorted report rows (plus the tie-break column) of prepared inputs."""
-    joined = join_payments(
-        orders_of_year, qualifying_payments, orders_hot=orders_hot, payments_hot=payments_hot
-    )
-    return report_columns(joined)
-
-
-def hot_order_ids(
-    orders_of_year: DataFrame,
-    qualifying_payments: DataFrame,
-    *,
-    hot_key_share: float | None,
-    hot_key_sample: float,
-) -> tuple[list[HotKey], list[HotKey]]:
-    """Order ids that hold at least ``hot_key_share`` of either side's rows.
-
-    ``None`` turns detection off (the join then relies on Spark's adaptive
-    skew handling alone).
-    """
-    if hot_key_share is None:
-        return [], []
-    orders_hot, payments_hot = find_hot_keys_on_sides(
-        [orders_of_year, qualifying_payments],
-        "id_pedido",
-        min_share=hot_key_share,
-        sample_fraction=hot_key_sample,
-    )
-    return orders_hot, payments_hot
-
-
 def report_rows(
     orders: DataFrame,
     payments: DataFrame,
     year: int = DEFAULT_YEAR,
     *,
     time_zone: str = "UTC",
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
-    known_hot: tuple[list[HotKey], list[HotKey]] | None = None,
+    parse_all: bool = False,
 ) -> DataFrame:
     """Unsorted report rows, carrying the hidden tie-break column.
 
-    With ``hot_key_share`` set, a small sampling job runs now to find hot
-    order ids; everything else stays lazy. ``known_hot`` (hot ids of the
-    orders and of the payments side, from an earlier run say) skips that job.
+    A plain join: adaptive execution splits the partition of an order that
+    holds a large share of all payments.
     """
-    orders_of_year = prepare_orders(orders, year, time_zone)
-    qualifying = prepare_payments(payments)
-    if known_hot is not None:
-        orders_hot, payments_hot = known_hot
-    else:
-        orders_hot, payments_hot = hot_order_ids(
-            orders_of_year, qualifying, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
-        )
-    return pair_rows(orders_of_year, qualifying, orders_hot=orders_hot, payments_hot=payments_hot)
+    orders_of_year = prepare_orders(orders, year, time_zone, parse_all=parse_all)
+    return report_columns(join_payments(orders_of_year, prepare_payments(payments)))
 
 
 def declined_legitimate_report(
-    orders: DataFrame,
-    payments: DataFrame,
-    year: int = DEFAULT_YEAR,
-    *,
-    time_zone: str = "UTC",
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
-    known_hot: tuple[list[HotKey], list[HotKey]] | None = None,
+    orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR, *, time_zone: str = "UTC"
 ) -> DataFrame:
     """The sorted report of orders created in ``year`` with a declined-but-legitimate payment.
 
@@ -142,75 +98,42 @@ def declined_legitimate_report(
     ``forma_pagamento``, ``data_pedido``, ascending, NULLs first, strings by
     UTF-8 bytes.
 
-    Hot order ids are sampled when the plan is built (see :func:`report_rows`;
-    ``known_hot`` skips the sample). For text inputs, :func:`payaudit.plans.job.write_report`
-    parses each input once; here a sample and the report each read them.
-
     A missing input column fails here, while the plan is built; the error is
     logged and re-raised.
     """
     try:
-        logger.info("Building the declined-but-legitimate report for %d (%s).", year, time_zone)
-        rows = report_rows(
-            orders,
-            payments,
-            year,
-            time_zone=time_zone,
-            hot_key_share=hot_key_share,
-            hot_key_sample=hot_key_sample,
-            known_hot=known_hot,
-        )
-        return without_tie_column(sort_report(rows))
+        return without_tie_column(sort_report(report_rows(orders, payments, year, time_zone=time_zone)))
     except Exception as error:
-        logger.error("Could not build the report: %s", error)
+        logger.error("Could not build the report for %d (%s): %s", year, time_zone, error)
         raise
 
 
-def _unfiltered_join(
-    orders: DataFrame, payments: DataFrame, hot_key_share: float | None, hot_key_sample: float
-) -> DataFrame:
-    orders_hot, payments_hot = hot_order_ids(
-        orders, payments, hot_key_share=hot_key_share, hot_key_sample=hot_key_sample
-    )
-    return join_payments(orders, payments, orders_hot=orders_hot, payments_hot=payments_hot)
-
+def projected_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The five report columns for every order-payment pair, before any filter.
 
-def projected_pairs(
-    orders: DataFrame,
-    payments: DataFrame,
-    *,
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
-) -> DataFrame:
-    """The five report columns for every order-payment pair, before any filter."""
-    orders = orders.transform(with_order_total).select(
-        "id_pedido", "uf", "valor_total", "data_criacao"
-    )
-    payments = payments.select("id_pedido", "forma_pagamento")
-    return report_columns(_unfiltered_join(orders, payments, hot_key_share, hot_key_sample))
+    With so few columns the payments of one large order compress to almost
+    nothing, and adaptive execution does not see them; they are sliced here, by
+    a hash of the whole payment row.
+    """
+    orders = with_order_total(orders).select("id_pedido", "uf", "valor_total", "data_criacao")
+    hot = find_hot_keys(payments, "id_pedido")
+    payments = payments.select("id_pedido", "forma_pagamento", row_fingerprint(*payments.columns).alias(TIE_COLUMN))
+    return without_tie_column(report_columns(join_payments(orders, payments, payments_hot=hot)))
 
 
-def full_pairs(
-    orders: DataFrame,
-    payments: DataFrame,
-    *,
-    hot_key_share: float | None = HOT_KEY_SHARE,
-    hot_key_sample: float = HOT_KEY_SAMPLE,
-) -> DataFrame:
+def full_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order row joined to every payment row of the same id, all columns.
 
     Columns: ``id_pedido`` once, the order's six other columns, then the
     payment's five other columns.
     """
-    return _unfiltered_join(orders, payments, hot_key_share, hot_key_sample)
+    return join_payments(orders, payments)
 
 
 __all__ = [
     "DEFAULT_YEAR",
     "declined_legitimate_report",
     "full_pairs",
-    "hot_order_ids",
-    "pair_rows",
     "prepare_orders",
     "prepare_payments",
     "projected_pairs",

@@ -36,11 +36,6 @@ from payaudit.schemas import REPORT
 from payaudit.sources.sinks import overwrite_parquet
 from payaudit.sources.tables import read_tables
 from payaudit.sources.workspace import new_work_folder
-from payaudit.streaming.report_stream import (
-    hot_orders_of_history,
-    payments_stream,
-    start_report_stream,
-)
 
 SAO_PAULO = "America/Sao_Paulo"
 BACKFILL_YEARS = (2023, 2024, 2025, 2026)
@@ -144,30 +139,6 @@ def report_backfill(
     return spark.read.schema(schema).parquet(output)
 
 
-def report_streamed(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The report built by the streaming job: payments read as a stream of
-    Parquet files, orders as a static table; the appended output read back.
-
-    Order ids already hot among the landed payments are sliced in every
-    micro-batch."""
-    orders, landed = read_tables(spark, root)
-    payments = payments_stream(
-        spark, root, file_format="parquet", path_glob_filter="pagamentos.parquet"
-    )
-    work = new_work_folder(spark, "report-stream")
-    query = start_report_stream(
-        orders,
-        payments,
-        f"{work}/output",
-        f"{work}/checkpoint",
-        year=year,
-        payments_hot=hot_orders_of_history(landed),
-        available_now=True,
-    )
-    query.awaitTermination()
-    return spark.read.schema(REPORT).parquet(f"{work}/output")
-
-
 __all__ = [
     "all_order_payment_pairs",
     "declined_legitimate_payment_rows",
@@ -182,6 +153,5 @@ __all__ = [
     "report_of_year_sao_paulo",
     "report_overwritten",
     "report_positions",
-    "report_streamed",
     "report_summary",
 ]

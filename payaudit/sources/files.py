@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from payaudit.schemas import ORDERS, PAYMENTS
 
@@ -37,12 +36,14 @@ def orders_csv_reader(
 
     Fields bind to the seven columns by position; header names are not
     checked. Empty fields are NULL; text is kept as is (no trimming); a
-    double-quoted field may hold the separator.
+    double-quoted field may hold the separator, backslashes, and quotes written
+    twice.
     """
     return (
         spark.read.schema(ORDERS)
         .option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("timeZone", time_zone)
     )
@@ -62,37 +63,27 @@ def payments_json_reader(spark: SparkSession, *, time_zone: str = "UTC"):
     )
 
 
+def load_delivery(reader: DataFrameReader, path: str, what: str, warn_empty: bool = True) -> DataFrame:
+    """The rows that ``reader`` finds at ``path``, a file or a folder (subfolders unread).
+
+    Warns when there are none, unless told not to. Failures are left to the job
+    that uses the rows, which logs them once.
+    """
+    rows = reader.load(path)
+    if warn_empty:
+        warn_if_empty(rows, what, path)
+    return rows
+
+
 def read_orders_csv(
-    spark: SparkSession,
-    path: str,
-    *,
-    sep: str = ";",
-    header: bool = True,
-    time_zone: str = "UTC",
-    warn_empty: bool = True,
+    spark: SparkSession, path: str, *, warn_empty: bool = True, **options
 ) -> DataFrame:
-    """Orders from a CSV file or a folder of CSV files (subfolders unread)."""
-    logger.info("Reading orders from '%s'.", path)
-    try:
-        df = orders_csv_reader(spark, sep=sep, header=header, time_zone=time_zone).csv(path)
-        if warn_empty:
-            warn_if_empty(df, "orders", path)
-        return df
-    except AnalysisException as error:
-        logger.error("Could not read orders from '%s': %s", path, error)
-        raise
+    """Orders from delivered CSV files; for ``options`` see :func:`orders_csv_reader`."""
+    return load_delivery(orders_csv_reader(spark, **options).format("csv"), path, "orders", warn_empty)
 
 
 def read_payments_json(
-    spark: SparkSession, path: str, *, time_zone: str = "UTC", warn_empty: bool = True
+    spark: SparkSession, path: str, *, warn_empty: bool = True, **options
 ) -> DataFrame:
-    """Payments from a JSON Lines file or a folder of them (subfolders unread)."""
-    logger.info("Reading payments from '%s'.", path)
-    try:
-        df = payments_json_reader(spark, time_zone=time_zone).json(path)
-        if warn_empty:
-            warn_if_empty(df, "payments", path)
-        return df
-    except AnalysisException as error:
-        logger.error("Could not read payments from '%s': %s", path, error)
-        raise
+    """Payments from delivered JSON Lines files; for ``options`` see :func:`payments_json_reader`."""
+    return load_delivery(payments_json_reader(spark, **options).format("json"), path, "payments", warn_empty)

@@ -1,8 +1,9 @@
-"""Parquet output."""
+"""Parquet output that keeps the earlier version until the new one is complete."""
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +11,29 @@ logger = logging.getLogger(__name__)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace whatever is at ``path`` with ``df`` as Parquet, no partition columns.
+    """Put ``df`` at ``path`` as Parquet in place of what is there now.
 
-    Spark commits task files through a temporary folder, so files of a task
-    that failed are never visible. An empty ``df`` still leaves a readable,
-    schema-only dataset. Rows are written in ``df``'s partition order, so a
-    globally sorted ``df`` gives part files that are sorted in name order.
+    The rows are first written to a new folder beside ``path``, which takes its
+    place only when the write has succeeded: a malformed record or a lost
+    cluster leaves the earlier version as it was. That version is then kept
+    beside ``path`` as ``.<name>-replaced-<id>``, a name that Spark's readers skip;
+    how long to keep it is up to the caller.
+
+    An empty ``df`` gives a readable dataset without rows. Part files follow
+    ``df``'s partitions, so sorted rows stay sorted in the order of file names.
     """
-    logger.info("Writing Parquet to '%s' (overwrite).", path)
-    df.write.mode("overwrite").parquet(path)
-    logger.info("Wrote Parquet to '%s'.", path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    mark = uuid.uuid4().hex
+    beside = f"{parent}/.{name}" if parent or path.startswith("/") else f".{name}"
+    written, replaced = f"{beside}-written-{mark}", f"{beside}-replaced-{mark}"
+    df.write.parquet(written)
+
+    session = df.sparkSession
+    new, old, target = (session._jvm.org.apache.hadoop.fs.Path(p) for p in (written, replaced, path))
+    files = target.getFileSystem(session._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(target) and not files.rename(target, old):
+        raise OSError(f"the earlier version at '{path}' could not be set aside")
+    if not files.rename(new, target):
+        raise OSError(f"'{written}' is complete but could not be moved to '{path}'")
+    session.catalog.refreshByPath(path)
+    logger.info("'%s' has a new version.", path)

@@ -6,6 +6,7 @@ so that every executor sees them and they survive the loss of any one machine.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         base = tempfile.mkdtemp(prefix="payaudit-")
         spark.sparkContext.setCheckpointDir(base)
         return base

@@ -20,9 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from payaudit.operators.report import without_tie_column
-from payaudit.operators.skew import HOT_KEY_SAMPLE, HOT_KEY_SHARE, HotKey, find_hot_keys
-from payaudit.plans.report import DEFAULT_YEAR, pair_rows, prepare_orders, prepare_payments
+from payaudit.operators.report import join_payments, report_columns, without_tie_column
+from payaudit.operators.skew import HOT_KEY_SHARE, HotKey, find_hot_keys
+from payaudit.plans.report import DEFAULT_YEAR, prepare_orders, prepare_payments
 from payaudit.schemas import PAYMENTS
 
 logger = logging.getLogger(__name__)
@@ -54,20 +54,10 @@ def payments_stream(
     return reader.format(file_format).load(path)
 
 
-def hot_orders_of_history(
-    payments: DataFrame,
-    *,
-    min_share: float = HOT_KEY_SHARE,
-    sample_fraction: float = HOT_KEY_SAMPLE,
-) -> list[HotKey]:
+def hot_orders_of_history(payments: DataFrame, min_share: float = HOT_KEY_SHARE) -> list[HotKey]:
     """Order ids holding a large share of the declined-but-legitimate payments
-    already landed (a static DataFrame), to slice them in every micro-batch.
-
-    One sampled aggregation; at most ``1 / min_share`` ids come back.
-    """
-    return find_hot_keys(
-        prepare_payments(payments), "id_pedido", min_share=min_share, sample_fraction=sample_fraction
-    )
+    already landed (a static DataFrame), to slice them in every micro-batch."""
+    return find_hot_keys(prepare_payments(payments), "id_pedido", min_share=min_share)
 
 
 def partitioned_orders_of_year(
@@ -106,8 +96,8 @@ def report_stream_rows(
 
     ``payments_hot`` names order ids known to hold many payments (see
     :func:`hot_orders_of_history`); their payments are spread over several
-    tasks in every micro-batch. Adaptive execution is not available inside
-    streaming micro-batches, so this is the stream's way to split a hot order.
+    tasks in every micro-batch. Adaptive execution goes by compressed size and
+    misses them: the few columns of one order compress to almost nothing.
 
     ``cache_orders`` reads the orders once and keeps them partitioned by id
     (see :func:`partitioned_orders_of_year`) instead of scanning and shuffling
@@ -120,8 +110,8 @@ def report_stream_rows(
         if cache_orders
         else prepare_orders(orders, year, time_zone)
     )
-    rows = pair_rows(orders_of_year, prepare_payments(payments), payments_hot=list(payments_hot))
-    return without_tie_column(rows)
+    joined = join_payments(orders_of_year, prepare_payments(payments), payments_hot=payments_hot)
+    return without_tie_column(report_columns(joined))
 
 
 def start_report_stream(

@@ -159,7 +159,7 @@ def test_stream_slices_hot_orders_known_from_history(spark, tmp_path):
     write_payments_json(landing, records, name="b1.json")
     history = read_payments_json(spark, landing)
 
-    hot = hot_orders_of_history(history, min_share=0.3, sample_fraction=1.0)
+    hot = hot_orders_of_history(history, min_share=0.3)
     assert [h.value for h in hot] == ["p1"]
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = payments_stream(spark, landing)

@@ -9,8 +9,8 @@ import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from payaudit.operators import find_hot_keys_on_sides, sort_report, without_tie_column
-from payaudit.plans.report import declined_legitimate_report, pair_rows, prepare_orders, prepare_payments
+from payaudit.operators import find_hot_keys, join_payments, report_columns, sort_report, without_tie_column
+from payaudit.plans.report import declined_legitimate_report, prepare_orders, prepare_payments
 from payaudit.schemas import ORDERS, PAYMENTS
 
 IDS = ["a", "A", "a ", "b", "c", "5000", None]
@@ -84,16 +84,13 @@ def frame(spark, orders, payments):
 def test_report_matches_brute_force(spark, orders, payments):
     o, p = frame(spark, orders, payments)
     expected = Counter(brute_force(orders, payments))
-    plain = declined_legitimate_report(o, p, 2025, hot_key_share=None)
-    # Every id holding a fifth of a side's rows is salted here, so the sliced
+    plain = declined_legitimate_report(o, p, 2025)
+    # Every id holding a fifth of the payments is sliced here, so the sliced
     # join is checked on the same inputs.
-    orders_y, qualifying = prepare_orders(o, 2025), prepare_payments(p)
-    orders_hot, payments_hot = find_hot_keys_on_sides(
-        [orders_y, qualifying], "id_pedido", min_share=0.2, sample_fraction=1.0, min_sample_rows=1
-    )
-    salted = without_tie_column(
-        sort_report(pair_rows(orders_y, qualifying, orders_hot=orders_hot, payments_hot=payments_hot))
-    )
+    qualifying = prepare_payments(p)
+    hot = find_hot_keys(qualifying, "id_pedido", min_share=0.2)
+    joined = join_payments(prepare_orders(o, 2025), qualifying, payments_hot=hot)
+    salted = without_tie_column(sort_report(report_columns(joined)))
     for report in (plain, salted):
         got = [tuple(r) for r in report.collect()]
         assert Counter(got) == expected

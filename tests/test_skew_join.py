@@ -7,7 +7,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from payaudit.operators import HotKey, find_hot_keys, salt_plan, skew_join
-from payaudit.plans.report import declined_legitimate_report
 from tests.conftest import plan_text
 
 
@@ -32,16 +31,16 @@ def sides(spark):
 
 def test_hot_keys_are_found_on_each_side(spark):
     left, right = sides(spark)
-    left_hot = {h.value for h in find_hot_keys(left, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)}
-    right_hot = {h.value for h in find_hot_keys(right, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)}
+    left_hot = {h.value for h in find_hot_keys(left, "id", min_share=0.1)}
+    right_hot = {h.value for h in find_hot_keys(right, "id", min_share=0.1)}
     assert left_hot == {"hot_order", "both"}
     assert right_hot == {"hot_pay", "both"}
 
 
 def test_hot_key_list_is_bounded_by_the_share(spark):
     df = spark.range(10_000).select((F.col("id") % 1000).cast("string").alias("id"))
-    assert len(find_hot_keys(df, "id", min_share=0.01, sample_fraction=1.0, min_sample_rows=1)) == 0
-    assert len(find_hot_keys(df, "id", min_share=0.001, sample_fraction=1.0, min_sample_rows=1)) <= 1000
+    assert len(find_hot_keys(df, "id", min_share=0.01)) == 0
+    assert len(find_hot_keys(df, "id", min_share=0.001)) <= 1000
 
 
 def test_salt_plan_cuts_the_hot_side_and_copies_the_other():
@@ -52,8 +51,8 @@ def test_salt_plan_cuts_the_hot_side_and_copies_the_other():
 
 def test_skew_join_equals_plain_join(spark):
     left, right = sides(spark)
-    left_hot = find_hot_keys(left, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
-    right_hot = find_hot_keys(right, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
+    left_hot = find_hot_keys(left, "id", min_share=0.1)
+    right_hot = find_hot_keys(right, "id", min_share=0.1)
     salted = skew_join(left, right, "id", left_hot=left_hot, right_hot=right_hot, partitions=16)
     plain = left.join(right, "id")
     assert salted.columns == plain.columns
@@ -66,30 +65,6 @@ def test_skew_join_without_hot_keys_is_the_plain_join(spark):
     assert bag(skew_join(left, right, "id")) == bag(left.join(right, "id"))
 
 
-def test_report_is_the_same_with_and_without_salting(spark):
-    orders = spark.createDataFrame(
-        [("big", "SP", 10.0, 1, "2025-03-01 00:00:00", 1)] * 2
-        + [(f"o{i}", "RJ", 1.0 * i, 2, "2025-04-01 00:00:00", i) for i in range(40)],
-        "id_pedido string, uf string, valor_unitario float, quantidade long, ts string, id_cliente long",
-    ).select(
-        "id_pedido", F.lit("x").alias("produto"), "valor_unitario", "quantidade",
-        F.to_timestamp("ts").alias("data_criacao"), "uf", "id_cliente",
-    )
-    payments = spark.createDataFrame(
-        [("big", ["PIX", "BOLETO"][i % 2], float(i), False, False) for i in range(400)]
-        + [(f"o{i}", "PIX", 1.0, False, False) for i in range(40)],
-        "id_pedido string, forma_pagamento string, valor_pagamento float, status boolean, fraude boolean",
-    ).select(
-        "id_pedido", "forma_pagamento", "valor_pagamento", "status",
-        F.lit(None).cast("timestamp").alias("data_processamento"),
-        F.struct(F.col("fraude"), F.lit(0.5).cast("float").alias("score")).alias("avaliacao_fraude"),
-    )
-    plain = declined_legitimate_report(orders, payments, 2025, hot_key_share=None)
-    salted = declined_legitimate_report(orders, payments, 2025, hot_key_share=0.2, hot_key_sample=1.0)
-    assert bag(plain) == bag(salted)
-    assert len(plain.collect()) == 2 * 400 + 40
-
-
 def test_hot_key_is_spread_over_tasks(spark):
     # One id holds a third of the right side's rows.
     right = spark.range(30_000).select(
@@ -98,7 +73,7 @@ def test_hot_key_is_spread_over_tasks(spark):
     )
     left = spark.range(997).select(F.col("id").cast("string").alias("id"), F.col("id").alias("a"))
     left = left.unionByName(spark.createDataFrame([("hot", -1)], "id string, a long"))
-    right_hot = find_hot_keys(right, "id", min_share=0.05, sample_fraction=1.0, min_sample_rows=1)
+    right_hot = find_hot_keys(right, "id", min_share=0.05)
     assert [h.value for h in right_hot] == ["hot"]
     saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -119,31 +94,7 @@ def test_hot_key_is_spread_over_tasks(spark):
 
 def test_no_cartesian_or_nested_loop_joins(spark):
     left, right = sides(spark)
-    left_hot = find_hot_keys(left, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
-    right_hot = find_hot_keys(right, "id", min_share=0.1, sample_fraction=1.0, min_sample_rows=1)
+    left_hot = find_hot_keys(left, "id", min_share=0.1)
+    right_hot = find_hot_keys(right, "id", min_share=0.1)
     plan = plan_text(skew_join(left, right, "id", left_hot=left_hot, right_hot=right_hot))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-
-
-def test_known_hot_ids_skip_the_sample_and_give_the_same_report(spark):
-    from payaudit.operators import HotKey as Hot
-
-    orders = spark.createDataFrame(
-        [("big", "SP", 10.0, 1, "2025-03-01 00:00:00")] + [(f"o{i}", "RJ", 1.0, 2, "2025-04-01 00:00:00") for i in range(5)],
-        "id_pedido string, uf string, valor_unitario float, quantidade long, ts string",
-    ).select(
-        "id_pedido", F.lit("x").alias("produto"), "valor_unitario", "quantidade",
-        F.to_timestamp("ts").alias("data_criacao"), "uf", F.lit(1).cast("long").alias("id_cliente"),
-    )
-    payments = spark.createDataFrame(
-        [("big", "PIX", float(i)) for i in range(50)] + [(f"o{i}", "BOLETO", 1.0) for i in range(5)],
-        "id_pedido string, forma_pagamento string, valor_pagamento float",
-    ).select(
-        "id_pedido", "forma_pagamento", "valor_pagamento", F.lit(False).alias("status"),
-        F.lit(None).cast("timestamp").alias("data_processamento"),
-        F.struct(F.lit(False).alias("fraude"), F.lit(0.1).cast("float").alias("score")).alias("avaliacao_fraude"),
-    )
-    plain = declined_legitimate_report(orders, payments, 2025, hot_key_share=None)
-    known = declined_legitimate_report(orders, payments, 2025, known_hot=([], [Hot("big", 0.9)]))
-    assert "Generate" in plan_text(known)
-    assert bag(known) == bag(plain)

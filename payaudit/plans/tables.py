@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from payaudit.operators.followup import (
+    customers_after_decline,
+    order_recovery,
+    unmatched_payments,
+)
 from payaudit.operators.report import (
     created_in_year,
     declined_legitimate,
@@ -119,6 +124,21 @@ def declined_share_per_month(spark: SparkSession, root: str) -> DataFrame:
     return declined_share_by_method_month(payments)
 
 
+def recovery_of_refused_orders(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """For each order of the year's report, whether a later payment was approved, and when."""
+    return order_recovery(*read_tables(spark, root), year)
+
+
+def customers_lost_to_declines(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with a legitimate payment declined, and how many orders they placed later."""
+    return customers_after_decline(*read_tables(spark, root))
+
+
+def payments_without_order(spark: SparkSession, root: str) -> DataFrame:
+    """Payment ids that no order has, with the order each probably belongs to."""
+    return unmatched_payments(*read_tables(spark, root))
+
+
 def report_overwritten(spark: SparkSession, root: str) -> DataFrame:
     """Write the 2024 report, overwrite it with the 2025 report, read the folder back."""
     orders, payments = read_tables(spark, root)
@@ -141,10 +161,13 @@ def report_backfill(
 
 __all__ = [
     "all_order_payment_pairs",
+    "customers_lost_to_declines",
     "declined_legitimate_payment_rows",
     "declined_share_per_month",
     "orders_of_year",
     "orders_with_total",
+    "payments_without_order",
+    "recovery_of_refused_orders",
     "report_backfill",
     "report_busiest_orders",
     "report_columns_of_all_pairs",

@@ -102,13 +102,15 @@ def learn_decision_list(
     ).filter(F.col("text").isNotNull() & F.col("label").isin(0, 1))
     sample = with_text_statistics(labelled_sample(usable, "label", "key", SAMPLE_TEXTS))
     folder = new_work_folder(labelled.sparkSession, "quality-rules")
-    sample.select(
+    # Written first, so that a text is counted once and not for each feature.
+    sample.select("key", "label", "stats").write.parquet(folder)
+    rows = labelled.sparkSession.read.parquet(folder).select(
         (F.col("label") == 0).alias("bad"),
         (hash_share(F.col("key"), seed=2) < GROW_SHARE).alias("grow"),
         *[value.alias(name) for name, value in features().items()],
-    ).write.parquet(folder)
+    )
     # A few thousand narrow rows: one task counts them sooner than many.
-    rows = labelled.sparkSession.read.parquet(folder).coalesce(1).cache()
+    rows = rows.coalesce(1).cache()
     try:
         return cover(rows, thresholds(rows))
     finally:

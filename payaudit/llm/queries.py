@@ -58,13 +58,28 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     the rest.
     """
     rules = learn_decision_list(labelled_documents(spark, folder))
-    documents = with_text_statistics(table(spark, folder, "documents").select("doc_id", "text"))
-    return judge_quality(documents, rules).select(
+    documents = with_text_statistics(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return judge_quality(written(documents), rules).select(
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines",
         "stats.n_repeat_words", "base_failed", "kept", rules.rule_number().alias("rule"),
     )
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Text statistics are then computed once. Planned together with what uses them,
+    Spark would count a text again for each condition of each rule.
+    """
+    folder = new_work_folder(rows.sparkSession, "text-statistics")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def written_statistics(documents: DataFrame) -> DataFrame:
+    return written(with_text_statistics(documents))
+
+
 def judge_quality(documents: DataFrame, rules) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents that have text statistics."""
     words = F.col("stats.n_words")

@@ -9,15 +9,19 @@ and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payaudit.llm.exact_dedup import deduplicate
 from payaudit.llm.language_id import identify_language, learn_language_dictionaries
 from payaudit.llm.packing import pack_documents
 from payaudit.llm.quality_rules import learn_decision_list
-from payaudit.llm.queries import judge_quality, labelled_documents, table, tokenizer_file
+from payaudit.llm.queries import (
+    judge_quality,
+    labelled_documents,
+    table,
+    tokenizer_file,
+    written_statistics,
+)
 from payaudit.llm.simhash import near_duplicates
-from payaudit.llm.text_statistics import with_text_statistics
 from payaudit.sources.workspace import new_work_folder
 
 
@@ -30,7 +34,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base limits or the learned quality rules."""
     rules = learn_decision_list(labelled_documents(spark, sf_dir))
-    return judge_quality(with_text_statistics(docs), rules).filter("kept").select(*docs.columns)
+    return judge_quality(written_statistics(docs), rules).filter("kept").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

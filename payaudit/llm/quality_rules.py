@@ -163,7 +163,11 @@ def count_options(
 ) -> tuple[int, int, list[tuple[Condition, int, int]]]:
     """Bad and good rows in all, and for every condition those that meet it."""
     slots = [
-        F.struct(F.lit(name).alias("feature"), sum((F.col(name) > cut).cast("int") for cut in at).alias("slot"))
+        # As one SQL text: hundreds of single column calls would take longer than the count.
+        F.expr(
+            f"struct('{name}' AS feature, size(filter(array({', '.join(f'{float(cut)!r}D' for cut in at)}), "
+            f"cut -> {name} > cut)) AS slot)"
+        )
         for name, at in cuts.items()
         if at
     ]

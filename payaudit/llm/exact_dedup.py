@@ -26,12 +26,13 @@ class DigestIndex:
     """A table of known texts at ``path``: their digest and the row that stays.
 
     Opening a path that holds an index continues it; its number of buckets must
-    then be the one it was made with. ``key_type`` is the type of the ids.
+    then be the one it was made with. One task handles one bucket, so choose as
+    many buckets as the index will hold times 100 MB of digests (a million texts
+    each). ``key_type`` is the type of the ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_type: str = "bigint", buckets: int = BUCKETS):
         self.spark = spark
-        self.buckets = buckets
         self.table = f"digest_index_{zlib.crc32(path.encode()):08x}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest STRING, keep_id {key_type}) USING PARQUET "
@@ -46,8 +47,8 @@ class DigestIndex:
         new = groups.select("digest", "keep_id").join(
             self.rows().select("digest").hint("merge"), "digest", "left_anti"
         )
-        # One file a bucket: rows arrive dealt by digest as the table is.
-        new.repartition(self.buckets, "digest").sortWithinPartitions("digest").write.insertInto(self.table)
+        # The join deals new rows as the table's buckets are, so each task writes its own bucket.
+        new.write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
 
@@ -70,7 +71,9 @@ def deduplicate(
     spark = documents.sparkSession
     folder = new_work_folder(spark, "exact-dedup")
     if index is None:
-        index = DigestIndex(spark, f"{folder}/index", documents.schema[key].dataType.simpleString())
+        key_type = documents.schema[key].dataType.simpleString()
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        index = DigestIndex(spark, f"{folder}/index", key_type, buckets=partitions)
 
     documents.select(F.col(key), text_digest(F.col(text)).alias("digest")).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")

@@ -77,9 +77,13 @@ def deduplicate(
 
     documents.select(F.col(key), text_digest(F.col(text)).alias("digest")).write.parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
-    groups = digests.groupBy("digest").agg(F.max(key).alias("keep_id"), F.count("*").alias("group_size"))
-    index.add_new(groups)
-    groups.drop("keep_id").join(index.rows(), "digest").write.parquet(f"{folder}/groups")
+    digests.groupBy("digest").agg(F.max(key).alias("keep_id"), F.count("*").alias("group_size")).write.parquet(
+        f"{folder}/texts"
+    )
+    # Read back: in one plan Spark would join all copies to the index and group them afterwards.
+    texts = spark.read.parquet(f"{folder}/texts")
+    index.add_new(texts)
+    texts.drop("keep_id").join(index.rows(), "digest").write.parquet(f"{folder}/groups")
 
     # Both sides are read from files and shuffled by the join itself, so that
     # adaptive execution can split a text that very many rows share.

@@ -1,7 +1,15 @@
-"""Known licences: full texts of short ones and the usual one-line notices."""
+"""Known licences: their full texts and the usual one-line notices.
+
+Short texts stand here, long ones in the folder ``licenses``, named by their SPDX
+identifier. The first paragraph of each is its title.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent / "licenses"
+
 #: SPDX identifier and the names that notices use.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"],
@@ -69,6 +77,45 @@ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
 """
 
 
+BSD_3 = BSD_2.replace("BSD 2-Clause", "BSD 3-Clause").replace(
+    "\n\nTHIS SOFTWARE",
+    "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    "\n\nTHIS SOFTWARE",
+)
+
+#: Other titles that the texts go by. Every text is known without a title as well.
+TITLES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "New BSD License", "BSD License"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "ISC License (ISCL)"],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
+}
+
+#: Where advice on using a licence begins, which many copies leave out.
+ADVICE = ["APPENDIX: How to apply", "How to Apply These Terms"]
+#: Stands before and after the terms of Creative Commons licences.
+RULE = "\n" + "=" * 71 + "\n"
+
+
+def full_texts() -> dict[str, str]:
+    """The full text of each licence that has one here, by identifier."""
+    long = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_FOLDER.glob("*.txt"))}
+    return {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3, **long}
+
+
+def usual_forms(license_id: str, text: str) -> list[str]:
+    """A full text under its usual titles, with and without what surrounds the terms."""
+    title, _, body = text.strip().partition("\n\n")
+    bodies = [body, *(body[: body.rindex(advice)] for advice in ADVICE if advice in body)]
+    if RULE in body:
+        bodies.append(body.split(RULE)[1])
+    return [f"{first}\n\n{rest}" for first in (title, "", *TITLES.get(license_id, [])) for rest in bodies]
+
+
 def known_licenses() -> list[tuple[str, str]]:
     """(identifier, text) of every known licence text and notice."""
     notices = [
@@ -77,4 +124,5 @@ def known_licenses() -> list[tuple[str, str]]:
         for name in names
         for notice in NOTICES
     ]
-    return [("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", BSD_2), *RESERVED.items(), *notices]
+    texts = [(license_id, form) for license_id, text in full_texts().items() for form in usual_forms(license_id, text)]
+    return [*texts, *RESERVED.items(), *notices]

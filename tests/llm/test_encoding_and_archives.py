@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from payaudit.llm.license_scan import scan_licenses
-from payaudit.llm.license_texts import MIT, known_licenses
+from payaudit.llm.license_texts import MIT, full_texts, known_licenses
 from payaudit.llm.packing import pack_documents
 from payaudit.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from payaudit.llm.warc import read_archives, write_archives
@@ -118,3 +118,14 @@ def test_licences_in_other_spellings(spark):
         1: ("MIT", []), 2: (None, ["CC-BY-NC-4.0", "MIT"]), 3: (None, []), 4: (None, []), 5: (None, []), 6: (None, []),
         None: ("LicenseRef-All-Rights-Reserved", ["LicenseRef-All-Rights-Reserved"]), 7: (None, []),
     }
+
+
+def test_full_licence_texts_with_and_without_title(spark):
+    known = spark.createDataFrame(known_licenses(), "license string, text string")
+    texts = full_texts()
+    assert {"Apache-2.0", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0", "CC-BY-4.0"} < set(texts)
+    rows = [(f"{name} whole", text) for name, text in texts.items()]
+    rows += [(f"{name} untitled", text.strip().partition("\n\n")[2]) for name, text in texts.items()]
+    rows.append(("Apache-2.0 terms", texts["Apache-2.0"].partition("APPENDIX")[0]))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {row["doc_id"]: row["text_license"] for row in found} == {name: name.split()[0] for name, _ in rows}

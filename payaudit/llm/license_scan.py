@@ -20,13 +20,23 @@ EQUIVALENT = {
     "whilst": "while",
     "http ": "https ",
 }
-COPYRIGHT_LINE = r"^\W*(copyright|\(c\)|©).*"
+#: Words that follow "copyright" or the list mark "(c)" where a licence's own
+#: sentence is wrapped, rather than the year or holder of a copyright statement.
+SENTENCE_WORDS = (
+    "also|and|are|disclaimers?|doctrines|holders?|if|including|in|interests?|is|laws?|licen[cs]es?|like|line|more|"
+    "notices?|on|or|owners?|ownership|patent|permission|resulting|statements?|then|those|treaty|under|you|"
+    "the (software|library|program|work)"
+)
+COPYRIGHT_LINE = (
+    r"^[^\p{L}\p{N}]*(©|copyright\s*(\(c\)|©)|(copyright|\(c\))[^\p{L}\p{N}]+"
+    rf"(?!({SENTENCE_WORDS})(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}])"
+)
 #: More known texts than this are not broadcast.
 MAX_BROADCAST = 100_000
 
 
 def canonical_line(line: Column) -> Column:
-    """Lower case, words only, one spelling; a copyright line becomes empty."""
+    """Lower case, words only, one spelling; a copyright statement becomes empty."""
     lower = F.lower(line)
     words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in EQUIVALENT.items():

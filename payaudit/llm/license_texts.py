@@ -95,6 +95,22 @@ TITLES = {
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
 }
 
+#: Other wordings in use: each set of replacements is made or not.
+RESERVED_LINE = {">\n": ">\nAll rights reserved.\n"}
+UNNUMBERED = {f"\n{number}. ": "\n* " for number in (1, 2, 3)}
+OWNER = {"COPYRIGHT HOLDER OR": "COPYRIGHT OWNER OR"}
+BY_AUTHOR = {"COPYRIGHT HOLDERS AND": "AUTHOR AND", "COPYRIGHT HOLDER OR": "AUTHOR OR"}
+WORDINGS = {
+    "MIT": [RESERVED_LINE, {"this permission notice shall": "this permission notice (including the next paragraph) shall"}],
+    "ISC": [RESERVED_LINE, {"and/or distribute": "and distribute"}, {"THE AUTHOR": "THE COPYRIGHT HOLDER"}, {"THE AUTHOR": "ISC"}],
+    "BSD-2-Clause": [RESERVED_LINE, UNNUMBERED, OWNER, BY_AUTHOR],
+    "BSD-3-Clause": [
+        RESERVED_LINE, UNNUMBERED, OWNER, BY_AUTHOR,
+        {"the copyright holder nor": "the author nor"}, {"the copyright holder nor": "the University nor"},
+    ],
+    "GPL-2.0": [{"51 Franklin Street, Fifth Floor, Boston, MA 02110-1301": "59 Temple Place, Suite 330, Boston, MA 02111-1307"}],
+}
+
 #: Where advice on using a licence begins, which many copies leave out.
 ADVICE = ["APPENDIX: How to apply", "How to Apply These Terms"]
 #: Stands before and after the terms of Creative Commons licences.
@@ -107,6 +123,17 @@ def full_texts() -> dict[str, str]:
     return {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3, **long}
 
 
+def wordings(license_id: str, text: str) -> list[str]:
+    """A full text in every combination of its usual wordings."""
+    found = {text: None}
+    for replacements in WORDINGS.get(license_id, []):
+        for other in list(found):
+            for old, new in replacements.items():
+                other = other.replace(old, new)
+            found[other] = None
+    return list(found)
+
+
 def usual_forms(license_id: str, text: str) -> list[str]:
     """A full text under its usual titles, with and without what surrounds the terms."""
     title, _, body = text.strip().partition("\n\n")
@@ -124,5 +151,10 @@ def known_licenses() -> list[tuple[str, str]]:
         for name in names
         for notice in NOTICES
     ]
-    texts = [(license_id, form) for license_id, text in full_texts().items() for form in usual_forms(license_id, text)]
+    texts = [
+        (license_id, form)
+        for license_id, text in full_texts().items()
+        for wording in wordings(license_id, text)
+        for form in usual_forms(license_id, wording)
+    ]
     return [*texts, *RESERVED.items(), *notices]

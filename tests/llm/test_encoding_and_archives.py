@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from payaudit.llm.license_scan import scan_licenses
-from payaudit.llm.license_texts import MIT, full_texts, known_licenses
+from payaudit.llm.license_texts import ISC, MIT, full_texts, known_licenses
 from payaudit.llm.packing import pack_documents
 from payaudit.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from payaudit.llm.warc import read_archives, write_archives
@@ -129,3 +131,19 @@ def test_full_licence_texts_with_and_without_title(spark):
     rows.append(("Apache-2.0 terms", texts["Apache-2.0"].partition("APPENDIX")[0]))
     found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
     assert {row["doc_id"]: row["text_license"] for row in found} == {name: name.split()[0] for name, _ in rows}
+
+
+def wrapped(text: str, width: int) -> str:
+    return "\n\n".join(textwrap.fill(part, width, break_on_hyphens=False) for part in re.split(r"\n\s*\n", text))
+
+
+def test_licences_wrapped_at_any_width(spark):
+    known = spark.createDataFrame(known_licenses(), "license string, text string")
+    texts = {name: text for name, text in full_texts().items() if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0")}
+    rows = [(f"{name} {width}", wrapped(text, width)) for name, text in texts.items() for width in range(50, 101)]
+    untitled = ISC.partition("\n\n")[2].replace("<year> <owner>", "2020, Someone")
+    rows += [(f"ISC untitled {width}", wrapped(untitled, width)) for width in (60, 72, 80)]
+    rows.append(("ISC older", wrapped(untitled.replace("and/or distribute", "and distribute"), 75)))
+    rows.append(("MIT holder", MIT.replace("(c) <year> <copyright holders>", "Someone and others")))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {row["doc_id"]: row["text_license"] for row in found} == {name: name.split()[0] for name, _ in rows}

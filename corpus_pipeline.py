@@ -8,7 +8,8 @@ and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payaudit.llm.exact_dedup import deduplicate
 from payaudit.llm.language_id import identify_language, learn_language_dictionaries
@@ -37,16 +38,35 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return judge_quality(written_statistics(docs), rules).filter("kept").select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame, *order: Column) -> DataFrame:
+    """Add ``_key``, which no two rows share and which sorts by ``order``.
+
+    Ids may be missing or repeated, so they cannot tell which row stays. The
+    rows are written and read back: computed again, they could get other keys.
+    """
+    folder = new_work_folder(docs.sparkSession, "row-keys")
+    key = F.struct(*order, F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("_key", key).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``_key`` is in ``kept``, without that column."""
+    kept = kept.select(F.col("_key.row").alias("_row"))
+    return docs.join(kept, F.col("_key.row") == F.col("_row"), "left_semi").drop("_key")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = deduplicate(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each text: the one with the largest id."""
+    docs = with_row_keys(docs, F.col("doc_id"))
+    return rows_of(docs, deduplicate(docs, key="_key").filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates(docs, shingle_words=4, max_distance=4).filter("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id."""
+    docs = with_row_keys(docs, F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"))
+    found = near_duplicates(docs, shingle_words=4, max_distance=4, key="_key")
+    return rows_of(docs, found.filter("_key <=> component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

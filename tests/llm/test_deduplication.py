@@ -7,6 +7,7 @@ import hashlib
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_exact_copies, drop_near_copies
 from payaudit.llm.components import connected_components
 from payaudit.llm.exact_dedup import DigestIndex, deduplicate
 from payaudit.llm.simhash import fingerprint, near_duplicates, near_groups, segment_plan
@@ -93,3 +94,15 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     rows = [(4, base), (2, base.upper()), (9, base + " end"), (5, prose("xa", 3000, 3)), (6, None), (7, " "), (None, "q")]
     found = {row["doc_id"]: row["component_id"] for row in near_duplicates(documents(spark, rows)).collect()}
     assert found == {4: 2, 2: 2, 9: 2, 5: 5, 6: 6, 7: 6, None: None}
+
+
+def test_one_row_of_each_text_stays_without_unique_ids(spark):
+    texts = {name: prose("xa", 300, seed) for seed, name in enumerate("abcd")}
+    rows = [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "c"), (7, "d"), (3, "d"), (None, "d")]
+    docs = documents(spark, [(key, texts[name]) for key, name in rows])
+    for stage, id_of_d in ((drop_exact_copies, 7), (drop_near_copies, 3)):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = {(row["doc_id"], row["text"]) for row in kept.collect()}
+        assert kept.count() == 4
+        assert found == {(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (id_of_d, texts["d"])}

@@ -35,7 +35,7 @@ BATCH_BYTES = 8 << 20
 
 
 def find_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
-    """(key, refers_to) of the pages whose payload an earlier page has already."""
+    """(key, digest, refers_to) of the payloads that a page with a smaller id has already."""
     spark = pages.sparkSession
     folder = new_work_folder(spark, "page-digests")
     data = F.col(payload).cast("binary")
@@ -48,7 +48,9 @@ def find_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
     ).drop("n").write.parquet(f"{folder}/repeated")
     # Read back, so that adaptive execution can split a payload shared by many pages.
     repeated = spark.read.parquet(f"{folder}/repeated")
-    return digests.join(repeated, "digest").filter("key > refers_to").select("key", "refers_to").distinct()
+    return digests.join(repeated, "digest").filter("key > refers_to").select(
+        "key", "digest", "refers_to"
+    ).distinct()
 
 
 def write_archives(
@@ -73,13 +75,15 @@ def write_archives(
     """
     spark = pages.sparkSession
     whole = pages.select(
-        F.col(key).alias("key"), F.lit(None).cast("long").alias("refers_to"),
+        F.col(key).alias("key"), F.lit(None).cast("long").alias("refers_to"), F.lit(None).cast("string").alias("digest"),
         F.col(url).alias("url"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"),
     )
     # A revisit's reference travels as a row of its own, just before its page:
-    # payloads are shuffled once, by the sort, and never joined.
+    # payloads are shuffled once, by the sort, and never joined. It names the
+    # payload that it stands for, since other rows of the page may hold another.
     references = find_revisits(pages, key, payload).select(
-        "key", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload")
+        "key", "refers_to", "digest",
+        F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"),
     )
     rows = whole.union(references).withColumn("shard", F.floor(F.col("key") / IDS_PER_SHARD))
     ordered = rows.repartitionByRange("shard").sortWithinPartitions(
@@ -87,14 +91,17 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, reference = ShardWriter(folder, date), None
+        writer = ShardWriter(folder, date)
+        referring, references = None, {}
         for batch in batches:
             for row in zip(*batch.columns):
-                page, refers_to, address, data, shard = (value.as_py() for value in row)
+                page, refers_to, digest, address, data, shard = (value.as_py() for value in row)
+                if page != referring:
+                    referring, references = page, {}
                 if refers_to is not None:
-                    reference = page, refers_to
+                    references[digest] = refers_to
                     continue
-                original = reference[1] if reference and reference[0] == page else None
+                original = references.get(hashlib.sha256(data).hexdigest()) if references else None
                 writer.add(shard, page, address, data, original)
         writer.roll()
         yield pa.RecordBatch.from_pylist(writer.files, schema=FILES)

@@ -87,6 +87,18 @@ def test_archives_give_pages_back(spark):
     assert found[7]["payload_digest"] == found[3]["payload_digest"]
 
 
+def test_archives_hold_every_payload_of_a_repeated_id(spark):
+    first, second, alone = ("<p>" + letter * 200 + "</p>" for letter in "xyz")
+    rows = [(1, "u", first), (2, "u", second), (5, "u", first), (5, "u", second), (5, "u", alone), (5, "v", first)]
+    folder = new_work_folder(spark, "archives")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = read_archives(spark, folder).collect()
+    stored = {(row["page_id"], row["payload_digest"]): row["payload"] for row in found if row["record_type"] == "response"}
+    assert sorted(stored.values()) == sorted(text.encode() for text in (first, second, alone))
+    read = [stored.get((row["refers_to"], row["payload_digest"]), row["payload"]) for row in found]
+    assert sorted((row["page_id"], row["url"], data.decode()) for row, data in zip(found, read)) == sorted(rows)
+
+
 def test_archives_are_the_same_bytes_each_time(spark):
     pages = spark.createDataFrame([(i, "u", prose("xa", 30, i)) for i in range(6000)], "page_id long, url string, html string")
     contents = []

@@ -21,7 +21,7 @@ from payaudit.llm.samples import hash_share, labelled_sample
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 1 << 18
 COMPRESSION_LEVEL = 6
-#: Texts read for each language's dictionary, and the longest text taken.
+#: Texts read for each language's dictionary, and the characters taken of each.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 8000
 #: The runner-up's size must exceed the smallest by this share.
@@ -33,13 +33,14 @@ def learn_language_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary of lower-cased sample text for each value of ``lang``.
 
-    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a language, none
-    over ``SAMPLE_CHARS`` characters, cut at ``DICTIONARY_BYTES``. Rows with a
+    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a language, of any
+    length, of each its first ``SAMPLE_CHARS`` characters, cut at
+    ``DICTIONARY_BYTES``. Rows with an empty or
     null text or language teach nothing; an empty table gives no dictionaries.
     """
     usable = labelled.select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")
-    ).filter(F.length("text").between(1, SAMPLE_CHARS))
+        F.col(key).alias("key"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")
+    ).filter(F.col("text") != "")
     sample = labelled_sample(usable, "lang", "key", SAMPLE_TEXTS)
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy(hash_share(F.col("key"), seed=1), "text").collect():

@@ -20,8 +20,8 @@ from payaudit.llm.samples import hash_share, labelled_sample
 
 DICTIONARY_BYTES = 1 << 19
 COMPRESSION_LEVEL = 6
-#: Texts read for each label, and the longest text taken. Half of them fill
-#: the dictionary, the others fit the curve.
+#: Texts read for each label, and the characters taken of each. Half of them
+#: fill the dictionary, the others fit the curve.
 SAMPLE_TEXTS = 2000
 SAMPLE_CHARS = 8000
 
@@ -53,14 +53,15 @@ def learn_quality(
 ) -> QualityModel:
     """Fit the dictionaries and the curve on texts labelled 0 (bad) or 1 (good).
 
-    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a label, none over
-    ``SAMPLE_CHARS`` characters. The curve weighs both labels as the labelled
-    rows have them. Rows with a null text or label teach nothing; without rows
+    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a label, of any
+    length, of each its first ``SAMPLE_CHARS`` characters. The curve weighs both
+    labels as the labelled rows have them. Rows with an empty or null text or a
+    null label teach nothing; without rows
     of both labels every text gets the score of the only label seen, or 0.5.
     """
     usable = labelled.select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    ).filter(F.length("text").between(1, SAMPLE_CHARS) & F.col("label").isin(0, 1))
+        F.col(key).alias("key"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(label).cast("int").alias("label")
+    ).filter((F.col("text") != "") & F.col("label").isin(0, 1))
     totals = dict(usable.groupBy("label").count().collect())
     texts: dict[int, list[str]] = {0: [], 1: []}
     sample = labelled_sample(usable, "label", "key", SAMPLE_TEXTS)

@@ -9,6 +9,7 @@ from payaudit.plans.job import (
     run_report_job,
     write_report,
 )
+from payaudit.plans.quarantine import load_with_quarantine
 from payaudit.plans.report import (
     DEFAULT_YEAR,
     declined_legitimate_report,
@@ -27,6 +28,7 @@ __all__ = [
     "orders_files_to_parquet",
     "payments_files_to_parquet",
     "full_pairs",
+    "load_with_quarantine",
     "prepare_orders",
     "prepare_payments",
     "projected_pairs",

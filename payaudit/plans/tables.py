@@ -30,6 +30,7 @@ from payaudit.operators.summary import (
     summary_by_state,
 )
 from payaudit.plans.job import backfill_report_years
+from payaudit.plans.quarantine import load_with_quarantine
 from payaudit.plans.report import (
     DEFAULT_YEAR,
     declined_legitimate_report,
@@ -39,7 +40,7 @@ from payaudit.plans.report import (
 )
 from payaudit.schemas import REPORT
 from payaudit.sources.sinks import overwrite_parquet
-from payaudit.sources.tables import read_tables
+from payaudit.sources.tables import read_tables, table_path
 from payaudit.sources.workspace import new_work_folder
 
 SAO_PAULO = "America/Sao_Paulo"
@@ -159,6 +160,12 @@ def report_backfill(
     return spark.read.schema(schema).parquet(output)
 
 
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered lines kept in ``pedido_lines`` and ``pagamento_lines``; the malformed ones."""
+    orders, payments = (spark.read.parquet(table_path(root, name)) for name in ("pedido_lines", "pagamento_lines"))
+    return load_with_quarantine(orders, payments, new_work_folder(spark, "quarantine-load"))
+
+
 __all__ = [
     "all_order_payment_pairs",
     "customers_lost_to_declines",
@@ -167,6 +174,7 @@ __all__ = [
     "orders_of_year",
     "orders_with_total",
     "payments_without_order",
+    "quarantined_lines",
     "recovery_of_refused_orders",
     "report_backfill",
     "report_busiest_orders",

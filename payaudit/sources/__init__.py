@@ -3,8 +3,6 @@ per-file delivery checks and shared scratch folders."""
 
 from payaudit.sources.checks import check_empty_inputs, check_strict_ingest, list_files
 from payaudit.sources.files import (
-    orders_csv_reader,
-    payments_json_reader,
     read_orders_csv,
     read_payments_json,
     warn_if_empty,
@@ -23,9 +21,7 @@ __all__ = [
     "check_strict_ingest",
     "list_files",
     "new_work_folder",
-    "orders_csv_reader",
     "overwrite_parquet",
-    "payments_json_reader",
     "read_orders_csv",
     "read_orders_table",
     "read_payments_json",

@@ -15,15 +15,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from payaudit.schemas import ORDERS, PAYMENTS
-from payaudit.sources.files import orders_csv_reader, payments_json_reader
+from payaudit.sources.lines import judge_order_line, judge_payment_line, well_formed
 
 logger = logging.getLogger(__name__)
 
-CORRUPT = "_corrupt_record"
-
 
 def _folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -57,23 +53,26 @@ def list_files(spark: SparkSession, folder: str, *, recursive: bool) -> DataFram
     )
 
 
-def _with_corrupt_column(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
+def _lines(spark: SparkSession, folder: str, *, recursive: bool) -> DataFrame:
+    """Every line of the files in ``folder``, with its file and its place there.
 
+    Places only order the lines of one file: its first block holds the first line,
+    and one task reads a block from its beginning.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.option("recursiveFileLookup", recursive).text(folder)
+    return lines.select(_source_file().alias("path"), place.alias("place"), "value")
 
-def _per_file_verdicts(rows: DataFrame, columns: list[str]) -> DataFrame:
-    # A row is good when the parser set no corrupt record. Good rows are
-    # counted through the struct of every declared column, so each column is
-    # required by the query and the reader parses all of them.
-    good_row = F.when(F.col(CORRUPT).isNull(), F.struct(*[F.col(c) for c in columns]))
-    return (
-        rows.select(_source_file().alias("path"), CORRUPT, *columns)
-        .groupBy("path")
-        .agg(
-            F.count_if(F.col(CORRUPT).isNotNull()).alias("bad_rows"),
-            F.count(good_row).alias("good_rows"),
-        )
+
+def _per_file_verdicts(lines: DataFrame, judgement: Column, *, header: bool) -> DataFrame:
+    """Malformed and well-formed lines of each file, its header line left out."""
+    judged = lines.select("path", "place", well_formed(judgement).cast("long").alias("good"))
+    counted = judged.groupBy("path").agg(
+        F.count("*").alias("lines"), F.sum("good").alias("good"), F.min_by("good", "place").alias("first")
     )
+    first, skipped = (F.col("first"), 1) if header else (F.lit(0), 0)
+    good = F.col("good") - first
+    return counted.select("path", good.alias("good_rows"), (F.col("lines") - skipped - good).alias("bad_rows"))
 
 
 def check_strict_ingest(
@@ -87,36 +86,22 @@ def check_strict_ingest(
 ) -> DataFrame:
     """Whether a strict read of each delivered file, alone, meets no malformed record.
 
-    Covers every file under the two folders, subfolders included. Each file
-    is judged as the strict readers would judge it when parsing all declared
-    columns: a CSV line with other than seven fields or a value that does not
-    fit its type, or a JSON line that is not a whole object or holds a value
-    of the wrong JSON type. Rows are read permissively here so that one bad
-    file does not stop the check of the others.
+    Covers every file under the two folders, subfolders included. Each line is
+    judged as the strict readers judge it (see ``payaudit.sources.lines``), blank
+    ones included, but here one bad file does not stop the check of the others.
 
     Columns: ``arquivo`` (path relative to ``root``), ``aceito``, ``linhas``
     (rows read when accepted, else NULL).
     """
     orders_dir = _folder(root, orders_folder)
     payments_dir = _folder(root, payments_folder)
-    orders_rows = (
-        orders_csv_reader(spark, sep=sep, time_zone=time_zone)
-        .schema(_with_corrupt_column(ORDERS))
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("recursiveFileLookup", True)
-        .csv(orders_dir)
-    )
-    payments_rows = (
-        payments_json_reader(spark, time_zone=time_zone)
-        .schema(_with_corrupt_column(PAYMENTS))
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("recursiveFileLookup", True)
-        .json(payments_dir)
-    )
-    verdicts = _per_file_verdicts(orders_rows, ORDERS.names).unionByName(
-        _per_file_verdicts(payments_rows, PAYMENTS.names)
+    line = F.col("value")
+    verdicts = _per_file_verdicts(
+        _lines(spark, orders_dir, recursive=True), judge_order_line(line, sep=sep, time_zone=time_zone), header=True
+    ).unionByName(
+        _per_file_verdicts(
+            _lines(spark, payments_dir, recursive=True), judge_payment_line(line, time_zone=time_zone), header=False
+        )
     )
     files = list_files(spark, orders_dir, recursive=True).unionByName(
         list_files(spark, payments_dir, recursive=True)
@@ -129,26 +114,17 @@ def check_strict_ingest(
     )
 
 
-def _row_counts(rows: DataFrame) -> DataFrame:
-    return rows.select(_source_file().alias("path")).groupBy("path").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def check_empty_inputs(
     spark: SparkSession,
     root: str,
     *,
     orders_folder: str = "pedidos",
     payments_folder: str = "pagamentos",
-    sep: str = ";",
-    time_zone: str = "UTC",
 ) -> DataFrame:
     """Rows yielded by each file directly in the two folders; warns about empty ones.
 
-    Each file is read as the strict readers read it. An empty input (a
-    header-only CSV file, a JSON file with no objects) is reported, logged as
-    a warning, and never an error. Files in subfolders are not inputs of the
+    Lines are counted, not parsed. An empty input (a header-only CSV file, a
+    JSON file without lines) is reported, logged as a warning, and never an error. Files in subfolders are not inputs of the
     report and get no row.
 
     Columns: ``arquivo`` (path relative to ``root``), ``linhas``, ``vazio``.
@@ -156,10 +132,9 @@ def check_empty_inputs(
     """
     orders_dir = _folder(root, orders_folder)
     payments_dir = _folder(root, payments_folder)
-    counts = _row_counts(orders_csv_reader(spark, sep=sep, time_zone=time_zone).csv(orders_dir))
-    counts = counts.unionByName(
-        _row_counts(payments_json_reader(spark, time_zone=time_zone).json(payments_dir))
-    )
+    orders = _lines(spark, orders_dir, recursive=False).groupBy("path").agg((F.count("*") - 1).alias("rows"))
+    payments = _lines(spark, payments_dir, recursive=False).groupBy("path").agg(F.count("*").alias("rows"))
+    counts = orders.unionByName(payments)
     files = list_files(spark, orders_dir, recursive=False).unionByName(
         list_files(spark, payments_dir, recursive=False)
     )

@@ -31,9 +31,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     session = df.sparkSession
     new, old, target = (session._jvm.org.apache.hadoop.fs.Path(p) for p in (written, replaced, path))
     files = target.getFileSystem(session._jsparkSession.sessionState().newHadoopConf())
-    if files.exists(target) and not files.rename(target, old):
+    earlier = files.exists(target)
+    if earlier and not files.rename(target, old):
         raise OSError(f"the earlier version at '{path}' could not be set aside")
-    if not files.rename(new, target):
+    moved = False
+    try:
+        moved = files.rename(new, target)
+    finally:
+        if earlier and not moved:
+            files.rename(old, target)
+    if not moved:
         raise OSError(f"'{written}' is complete but could not be moved to '{path}'")
     session.catalog.refreshByPath(path)
     logger.info("'%s' has a new version.", path)

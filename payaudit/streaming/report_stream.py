@@ -18,12 +18,15 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payaudit.operators.report import join_payments, report_columns, without_tie_column
 from payaudit.operators.skew import HOT_KEY_SHARE, HotKey, find_hot_keys
 from payaudit.plans.report import DEFAULT_YEAR, prepare_orders, prepare_payments
 from payaudit.schemas import PAYMENTS
+from payaudit.sources.files import records
+from payaudit.sources.lines import judge_payment_line
 
 logger = logging.getLogger(__name__)
 
@@ -44,14 +47,14 @@ def payments_stream(
     ``max_files_per_trigger`` bounds each micro-batch; ``path_glob_filter``
     keeps only matching file names.
     """
-    reader = spark.readStream.schema(PAYMENTS)
+    reader = spark.readStream
     if path_glob_filter:
         reader = reader.option("pathGlobFilter", path_glob_filter)
-    if file_format == "json":
-        reader = reader.option("mode", "FAILFAST").option("timeZone", time_zone)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(file_format).load(path)
+    if file_format == "json":
+        return records(reader.text(path), judge_payment_line(F.col("value"), time_zone=time_zone))
+    return reader.schema(PAYMENTS).format(file_format).load(path)
 
 
 def hot_orders_of_history(payments: DataFrame, min_share: float = HOT_KEY_SHARE) -> list[HotKey]:

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payaudit.llm.compression import DictionarySizes, raw_dictionary
-from payaudit.llm.samples import hash_share, labelled_sample
+from payaudit.llm.samples import hash_share, labelled_sample, text_block
 
 UNDETERMINED = "und"
 DICTIONARY_BYTES = 1 << 18
 COMPRESSION_LEVEL = 6
+#: All dictionaries together hold this much at most; many languages get smaller ones.
+ALL_DICTIONARIES_BYTES = 1 << 26
 #: Texts read for each language's dictionary, and the characters taken of each.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 8000
@@ -33,19 +35,21 @@ def learn_language_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary of lower-cased sample text for each value of ``lang``.
 
-    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a language, of any
-    length, of each its first ``SAMPLE_CHARS`` characters, cut at
-    ``DICTIONARY_BYTES``. Rows with an empty or
-    null text or language teach nothing; an empty table gives no dictionaries.
+    Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a language, of each
+    a block of up to ``SAMPLE_CHARS`` characters from anywhere in the text, cut at
+    ``DICTIONARY_BYTES``. Rows with an empty or null text or language teach
+    nothing; an empty table gives no dictionaries.
     """
+    languages = labelled.select(lang).dropna().distinct().count()
+    size = min(DICTIONARY_BYTES, ALL_DICTIONARIES_BYTES // max(1, languages))
     usable = labelled.select(
-        F.col(key).alias("key"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")
+        F.col(key).alias("key"), text_block(F.col(text), F.col(key), SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")
     ).filter(F.col("text") != "")
-    sample = labelled_sample(usable, "lang", "key", SAMPLE_TEXTS)
-    texts: dict[str, list[str]] = {}
-    for row in sample.orderBy(hash_share(F.col("key"), seed=1), "text").collect():
-        texts.setdefault(row["lang"], []).append(row["text"].lower())
-    return {lang: raw_dictionary(of_lang, DICTIONARY_BYTES) for lang, of_lang in sorted(texts.items())}
+    # Joined on the workers, so that only a dictionary's worth of each language reaches the driver.
+    texts = F.sort_array(F.collect_list(F.struct(hash_share(F.col("key"), seed=1).alias("order"), "text")))
+    joined = F.substring(F.array_join(F.transform(texts, lambda x: x["text"]), "\n"), 1, size)
+    found = labelled_sample(usable, "lang", "key", SAMPLE_TEXTS).groupBy("lang").agg(joined.alias("text")).collect()
+    return {row["lang"]: raw_dictionary([row["text"].lower()], size) for row in sorted(found)}
 
 
 def identify_language(

@@ -10,6 +10,7 @@ padded, and every task packs its own documents without a shuffle.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,11 +51,25 @@ def load_byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space of this length is cut out: the search for words would run out of stack.
+#: Before a word, its last character belongs to that word.
+LONG_SPACE = re.compile(
+    "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}"
+)
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Ids of a whole text; special tokens written in it get their own ids."""
     # The search for special tokens is slow, so it is left to texts that have any.
     special = {token for token in encoding.special_tokens_set if token in text}
-    return encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+    parts, done = [], 0
+    for space in LONG_SPACE.finditer(text) if len(text) >= 5000 else ():
+        end = space.end() - (space.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[done : space.start()], allowed_special=special, disallowed_special=()))
+        parts.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        done = end
+    parts.append(encoding.encode_to_numpy(text[done:], allowed_special=special, disallowed_special=()))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
 
 def piece_lengths(length: int, capacity: int) -> list[int]:

@@ -33,8 +33,8 @@ WORD = re.compile(rf"{SPACE}*[^{SPACE}\t\n]+|{SPACE}+|[\t\n]")
 #: merged one at a time.
 LONGEST = 48
 #: Words remembered by a task, and characters encoded at a time.
-MAX_WORDS = 1_000_000
-BLOCK_CHARS = 4_000_000
+MAX_WORDS = 400_000
+BLOCK_CHARS = 1_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1) << 40
 
@@ -348,3 +348,21 @@ def decode_pieces(
             yield pd.Series(["" if x is None else decode_ids(x, spelled) for x in batch], dtype=object)
 
     return documents.withColumn(into, decode(F.col(ids)))
+
+
+def round_trip_pieces(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``documents`` with ``piece_ids`` and ``decoded``, as the two functions above give them.
+
+    One pass in one Python process does both, which takes half the memory.
+    """
+
+    @F.pandas_udf("piece_ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_texts, spelled = PieceEncoder(model), spell(model)
+        for batch in batches:
+            ids = list(encode_texts(value or "" for value in batch))
+            yield pd.DataFrame({"piece_ids": ids, "decoded": [decode_ids(x, spelled) for x in ids]})
+
+    return documents.withColumn("_pieces", there_and_back(F.col(text))).select(
+        *documents.drop("piece_ids", "decoded").columns, "_pieces.*"
+    )

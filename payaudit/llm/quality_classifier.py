@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payaudit.llm.compression import DictionarySizes, raw_dictionary
-from payaudit.llm.samples import hash_share, labelled_sample
+from payaudit.llm.samples import hash_share, labelled_sample, text_block
 
 DICTIONARY_BYTES = 1 << 19
 COMPRESSION_LEVEL = 6
@@ -49,20 +49,27 @@ def size_difference(text: str | None, sizes_of: DictionarySizes) -> float:
 
 
 def learn_quality(
-    labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id"
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "quality",
+    key: str = "doc_id",
+    label_counts: dict[int, int] | None = None,
 ) -> QualityModel:
     """Fit the dictionaries and the curve on texts labelled 0 (bad) or 1 (good).
 
     Fitted on a bounded sample: about ``SAMPLE_TEXTS`` texts a label, of any
-    length, of each its first ``SAMPLE_CHARS`` characters. The curve weighs both
-    labels as the labelled rows have them. Rows with an empty or null text or a
-    null label teach nothing; without rows
-    of both labels every text gets the score of the only label seen, or 0.5.
+    length, of each a block of up to ``SAMPLE_CHARS`` characters from anywhere in it.
+    The curve weighs both labels as the labelled rows have them, or by ``label_counts``
+    where ``labelled`` is itself a sample. Rows with an empty or null text or a null
+    label teach nothing; without rows of both labels every text gets the score of the
+    only label seen, or 0.5.
     """
     usable = labelled.select(
-        F.col(key).alias("key"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(label).cast("int").alias("label")
+        F.col(key).alias("key"),
+        text_block(F.col(text), F.col(key), SAMPLE_CHARS).alias("text"),
+        F.col(label).cast("int").alias("label"),
     ).filter((F.col("text") != "") & F.col("label").isin(0, 1))
-    totals = dict(usable.groupBy("label").count().collect())
+    totals = label_counts or dict(usable.groupBy("label").count().collect())
     texts: dict[int, list[str]] = {0: [], 1: []}
     sample = labelled_sample(usable, "label", "key", SAMPLE_TEXTS)
     for row in sample.orderBy(hash_share(F.col("key"), seed=1), "text").collect():

@@ -18,9 +18,12 @@ from payaudit.llm.license_scan import scan_licenses
 from payaudit.llm.license_texts import known_licenses
 from payaudit.llm.ngram_scores import score_documents
 from payaudit.llm.packing import pack_documents
-from payaudit.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from payaudit.llm.pieces import load_piece_model, round_trip_pieces
+from payaudit.llm.quality_classifier import SAMPLE_TEXTS as CLASSIFIER_TEXTS
 from payaudit.llm.quality_classifier import learn_quality, score_quality
+from payaudit.llm.quality_rules import SAMPLE_TEXTS as RULE_TEXTS
 from payaudit.llm.quality_rules import learn_decision_list
+from payaudit.llm.samples import labelled_sample
 from payaudit.llm.simhash import near_duplicates
 from payaudit.llm.text_statistics import with_text_statistics
 from payaudit.llm.warc import read_archives, write_archives
@@ -44,10 +47,15 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with their labels."""
-    labels = table(spark, folder, "labels").select("doc_id", "quality")
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def sampled_texts(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``quality`` of about ``per_label`` documents of each quality.
+
+    They are drawn from the labels alone. These few ids are broadcast, so texts are read
+    once and only those of the sample are moved: written, for a model to be fitted on.
+    """
+    labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("quality IN (0, 1)")
+    sample = labelled_sample(labels, "quality", "doc_id", per_label)
+    return written(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +65,9 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     words lie in repeated five-word windows; the learned decision list judges
     the rest.
     """
-    rules = learn_decision_list(labelled_documents(spark, folder))
-    documents = with_text_statistics(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    texts = table(spark, folder, "documents")
+    rules = learn_decision_list(sampled_texts(texts, table(spark, folder, "labels"), RULE_TEXTS))
+    documents = with_text_statistics(texts.select("doc_id", "text")).drop("text")
     return judge_quality(written(documents), rules).select(
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines",
         "stats.n_repeat_words", "base_failed", "kept", rules.rule_number().alias("rule"),
@@ -66,12 +75,12 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder and read back.
+    """``rows`` written to the shared folder and read back, so that they are computed once.
 
-    Text statistics are then computed once. Planned together with what uses them,
-    Spark would count a text again for each condition of each rule.
+    Planned together with what uses them, Spark would count the words of a text again
+    for each condition of each rule.
     """
-    folder = new_work_folder(rows.sparkSession, "text-statistics")
+    folder = new_work_folder(rows.sparkSession, "written")
     rows.write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)
 
@@ -109,8 +118,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned outside the held-out fifth."""
-    model = learn_quality(labelled_documents(spark, folder).filter(~held_out()))
-    scored = score_quality(table(spark, folder, "documents").select("doc_id", "text"), model)
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").filter(~held_out() & F.col("quality").isin(0, 1))
+    counts = {int(quality): count for quality, count in labels.groupBy("quality").count().collect()}
+    model = learn_quality(sampled_texts(documents, labels, CLASSIFIER_TEXTS), label_counts=counts)
+    scored = score_quality(documents, model)
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
@@ -131,8 +143,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding gives its text back."""
     model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
-    encoded = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
+    return round_trip_pieces(table(spark, folder, "documents").select("doc_id", "text"), model).select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"),
         F.xxhash64("piece_ids").alias("ids_xxhash64"),
         (F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")).alias("restored"),

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: More labels than this are not learned; the most frequent ones are.
-MAX_LABELS = 200
-
-
 def hash_share(*columns: Column, seed: int = 0) -> Column:
     """A number in [0, 1) that depends on the values only, not on where a row lies."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 40)) / float(1 << 40)
@@ -19,13 +15,15 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
 
     Labels with fewer rows are taken whole, so a rare label is learned as well
     as a frequent one. Rows without a label are left out. The choice does not
-    depend on partitioning, and a repeated run takes the same rows. The result
-    holds about ``per_label * MAX_LABELS`` rows at most, whatever the input's
-    size.
+    depend on partitioning, and a repeated run takes the same rows. One number
+    for each label is broadcast.
     """
     rows = rows.filter(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS).collect()
-    share = F.lit(0.0)
-    for value, count in counts:
-        share = F.when(F.col(label) == F.lit(value), min(1.0, per_label / count)).otherwise(share)
-    return rows.filter(hash_share(F.col(key)) < share)
+    shares = rows.groupBy(label).agg((F.lit(per_label) / F.count("*")).alias("_share"))
+    return rows.join(F.broadcast(shares), label).filter(hash_share(F.col(key)) < F.col("_share")).drop("_share")
+
+
+def text_block(text: Column, key: Column, chars: int) -> Column:
+    """At most ``chars`` characters of ``text`` in one piece, from a place that a hash chooses."""
+    places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    return text.substr((F.pmod(F.xxhash64(F.lit(3), key), places) + 1).cast("int"), F.lit(chars))

@@ -8,6 +8,7 @@ and reads it back for the next.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from payaudit.llm.language_id import identify_language, learn_language_dictionar
 from payaudit.llm.packing import pack_documents
 from payaudit.llm.quality_rules import learn_decision_list
 from payaudit.llm.queries import (
+    RULE_TEXTS,
     judge_quality,
-    labelled_documents,
+    sampled_texts,
     table,
     tokenizer_file,
     written_statistics,
@@ -34,20 +36,27 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base limits or the learned quality rules."""
-    rules = learn_decision_list(labelled_documents(spark, sf_dir))
-    return judge_quality(written_statistics(docs), rules).filter("kept").select(*docs.columns)
+    labels = table(spark, sf_dir, "labels")
+    rules = learn_decision_list(sampled_texts(table(spark, sf_dir, "documents"), labels, RULE_TEXTS))
+    # The whole row rides along as one column, whatever its columns are called.
+    rows = written_statistics(docs.select(F.struct("*").alias("_row"), "text"))
+    return judge_quality(rows, rules).filter("kept").select("_row.*")
 
 
 def with_row_keys(docs: DataFrame, *order: Column) -> DataFrame:
     """Add ``_key``, which no two rows share and which sorts by ``order``.
 
-    Ids may be missing or repeated, so they cannot tell which row stays. The
-    rows are written and read back: computed again, they could get other keys.
+    Ids may be missing or repeated, so they cannot tell which row stays. Rows of
+    Parquet files are known by their place there. Others are written and read back:
+    computed again, they could get other keys.
     """
-    folder = new_work_folder(docs.sparkSession, "row-keys")
-    key = F.struct(*order, F.monotonically_increasing_id().alias("row"))
-    docs.withColumn("_key", key).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    place = (F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn("_key", F.struct(*order, F.struct(*place).alias("row")))
+    except AnalysisException:
+        folder = new_work_folder(docs.sparkSession, "row-keys")
+        docs.write.parquet(folder)
+        return with_row_keys(docs.sparkSession.read.parquet(folder), *order)
 
 
 def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:

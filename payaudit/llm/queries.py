@@ -23,6 +23,7 @@ from payaudit.llm.quality_classifier import SAMPLE_TEXTS as CLASSIFIER_TEXTS
 from payaudit.llm.quality_classifier import learn_quality, score_quality
 from payaudit.llm.quality_rules import SAMPLE_TEXTS as RULE_TEXTS
 from payaudit.llm.quality_rules import learn_decision_list
+from payaudit.llm.repeated_passages import remove_repeated_passages
 from payaudit.llm.samples import labelled_sample
 from payaudit.llm.simhash import near_duplicates
 from payaudit.llm.text_statistics import with_text_statistics
@@ -140,6 +141,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that also occur elsewhere."""
+    found = remove_repeated_passages(table(spark, folder, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding gives its text back."""
     model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))

@@ -244,7 +244,8 @@ def remove_repeated_passages(
 
     rows = located(documents, key, text)
     anchors = written("anchors", find_anchors(rows, length))
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Counts are written before they are joined: adaptive execution can then split frequent anchors.
+    often = written("often", anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"))
     anchors = written("repeated", anchors.join(often, "anchor", "left_semi"))
 
     # Equal contexts share their result: of any number of copies two are sorted.
@@ -253,7 +254,7 @@ def remove_repeated_passages(
         "contexts",
         anchors.groupBy("anchor", "context").agg(F.min(copy).alias("one"), F.max(copy).alias("other")),
     )
-    kinds = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    kinds = written("kinds", contexts.groupBy("anchor").agg(F.count("*").alias("kinds")))
     # A context that is the only one of its anchor repeats just itself, so it can go with its
     # neighbours in the text. Others go where all contexts of their anchor go.
     alone = F.col("kinds") == 1

@@ -1,9 +1,13 @@
 """How likely each document is under an n-gram model of the whole corpus.
 
-Stupid backoff over pairs of token ids: a pair seen at least twice scores its
-count over the count of its first id; any other pair scores a constant times
-the share of its second id. Counts are tables that Spark deals by hash; the
-documents' pairs are joined to them and summed per document.
+Stupid backoff over token ids, with counts over all documents. Every occurrence
+is judged by the others: an n-gram seen n times scores (n - 1) / (m - 1), where m
+is the count of the ids before its last one. One seen nowhere else scores a
+constant times what the n-gram without its first id scores. Otherwise nonsense
+would be its own evidence and look certain.
+
+Counts and scores are tables that Spark deals by hash; the documents' n-grams
+are joined to them and summed per document.
 """
 
 from __future__ import annotations
@@ -13,26 +17,29 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payaudit.llm.packing import load_byte_bpe, token_ids
 from payaudit.sources.workspace import new_work_folder
 
 BACKOFF = 0.4
-#: A pair seen less often is known from one place only and tells nothing.
-MIN_COUNT = 2
-#: Pairs that make up at least this share of all are looked up in each task
-#: rather than joined, so none can burden one task of the join. There can be
-#: no more of them than 1 / FREQUENT, however large the corpus.
+#: N-grams that make up at least this share of all are looked up in each task
+#: rather than shuffled, so none can burden one task of the join. There can be
+#: no more of them than 1 / FREQUENT for each length, however large the corpus.
 FREQUENT = 2e-6
-#: Ids are kept in 16 bits and pairs in 32.
-MAX_IDS = 1 << 16
+#: An n-gram is one positive long that holds each id plus one in 16 bits.
+ID_BITS, MAX_ORDER = 16, 3
 COUNT_BLOCK = 4_000_000
 
 
-def pairs_of(ids: np.ndarray) -> np.ndarray:
-    return (ids[:-1].astype(np.uint32) << 16) | ids[1:]
+def ngrams_of(ids: np.ndarray, length: int) -> np.ndarray:
+    """The n-grams of ``length`` ids, in text order."""
+    places = max(len(ids) - length + 1, 0)
+    ngrams = np.zeros(places, np.int64)
+    for i in range(length):
+        ngrams = (ngrams << ID_BITS) | (ids[i : i + places].astype(np.int64) + 1)
+    return ngrams
 
 
 def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -> DataFrame:
@@ -41,8 +48,8 @@ def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_byte_bpe(tokenizer)
-        if encoding.n_vocab > MAX_IDS:
-            raise ValueError(f"the tokenizer has more than {MAX_IDS} ids")
+        if encoding.n_vocab >= 1 << ID_BITS:
+            raise ValueError(f"the tokenizer has {encoding.n_vocab} ids; {(1 << ID_BITS) - 1} are possible")
         for batch in batches:
             ids = (token_ids(encoding, value or "") for value in batch)
             yield pd.Series([x.astype("<u2").tobytes() for x in ids], dtype=object)
@@ -50,111 +57,108 @@ def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -
     return documents.withColumn(into, encode(F.col(text)))
 
 
-def count_ngrams(token_ids: DataFrame) -> DataFrame:
-    """Counts of pairs, and of single ids as ``ngram`` = -1 - id, over all documents."""
+def count_ngrams(token_ids: DataFrame, order: int) -> DataFrame:
+    """``ngram`` and its count ``n`` over all documents, for lengths 1 to ``order``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles = np.zeros(MAX_IDS, np.int64)
         held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_pydict({"ngram": ngrams.astype(np.int64), "n": counts})
+        def counted() -> Iterator[pa.RecordBatch]:
+            for length in range(1, order + 1):
+                ngrams, counts = np.unique(np.concatenate([ngrams_of(ids, length) for ids in held]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"ngram": ngrams, "n": counts})
 
         for batch in batches:
             for value in batch.column(0):
-                ids = np.frombuffer(value.as_py(), "<u2")
-                singles += np.bincount(ids, minlength=MAX_IDS) if len(ids) > 5000 else 0
-                if len(ids) <= 5000:
-                    np.add.at(singles, ids, 1)
-                held.append(pairs_of(ids))
-                size += len(ids)
+                held.append(np.frombuffer(value.as_py(), "<u2"))
+                size += len(held[-1])
                 if size >= COUNT_BLOCK:
-                    yield counted()
+                    yield from counted()
                     held, size = [], 0
         if held:
-            yield counted()
-        seen = np.flatnonzero(singles)
-        yield pa.RecordBatch.from_pydict({"ngram": -1 - seen, "n": singles[seen]})
+            yield from counted()
 
     return token_ids.mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
 
 
-def score_pairs(ngrams: DataFrame, total: int) -> DataFrame:
-    """The log score of every counted pair."""
-    # At most MAX_IDS rows, whatever the corpus.
-    singles = F.broadcast(ngrams.filter("ngram < 0"))
-    first = singles.select((-1 - F.col("ngram")).alias("first"), F.col("n").alias("n_first"))
-    second = singles.select((-1 - F.col("ngram")).alias("second"), F.col("n").alias("n_second"))
-    pairs = ngrams.filter("ngram >= 0").select(
-        F.col("ngram").alias("pair"), "n",
-        F.shiftright("ngram", 16).alias("first"), F.col("ngram").bitwiseAND(MAX_IDS - 1).alias("second"),
-    )
-    seen = F.log(F.col("n") / F.col("n_first"))
-    unseen = F.log(BACKOFF * F.col("n_second") / total)
-    return pairs.join(first, "first").join(second, "second").select(
-        "pair", "n", F.when(F.col("n") >= MIN_COUNT, seen).otherwise(unseen).alias("score")
-    )
+def has_length(length: int) -> Column:
+    low, high = (1 << ID_BITS * size for size in (length - 1, length))
+    return (F.col("ngram") >= low) & (F.col("ngram") < high)
+
+
+def write_scores(counts: DataFrame, order: int, folder: str) -> DataFrame:
+    """Write ``ngram``, ``n`` and log ``score`` of every counted n-gram; the table, read back."""
+    spark = counts.sparkSession
+    singles = counts.filter(has_length(1))
+    total = singles.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    singles.withColumn("score", F.log(F.col("n") / total)).write.parquet(f"{folder}/1")
+    for length in range(2, order + 1):
+        shorter = spark.read.parquet(f"{folder}/{length - 1}").toDF("shorter", "m", "backoff")
+        # An n-gram needs either the count of its beginning or the score of its end, so one
+        # join serves both. At most as many n-grams as there are ids meet in one row of it.
+        seen = F.col("n") > 1
+        end = F.col("ngram").bitwiseAND((1 << ID_BITS * (length - 1)) - 1)
+        wanted = counts.filter(has_length(length)).withColumn(
+            "shorter", F.when(seen, F.shiftright("ngram", ID_BITS)).otherwise(end)
+        )
+        score = F.when(seen, F.log((F.col("n") - 1) / (F.col("m") - 1))).otherwise(F.col("backoff") + np.log(BACKOFF).item())
+        wanted.join(shorter, "shorter").select("ngram", "n", score.alias("score")).write.parquet(f"{folder}/{length}")
+    return spark.read.parquet(*(f"{folder}/{length}" for length in range(1, order + 1)))
 
 
 def score_documents(
-    documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, tokenizer: str, order: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``key``, ``n_tokens``, ``log_score`` and ``mean_log_score`` of every document.
-
-    The model is counted over all of ``documents``. The first id of a document
-    scores its share of all ids. Scores are natural logarithms; the mean is per
-    id. A null text counts as empty; it has score 0 and a null mean. Every row
-    is scored for itself, repeated keys included. Other columns are left out;
-    an empty table gives no rows. ``tokenizer`` is the path of a byte-level BPE
-    ``tokenizer.json`` with at most 65,536 ids that every executor can open.
+    """``key``, ``n_tokens``, ``mean_log_score`` and ``log_score`` of every document.
+
+    The model is counted over all of ``documents``, with up to ``order`` (1 to 3)
+    ids in an n-gram; the first ids of a document have fewer before them. A single
+    id scores its share of all ids. Scores are natural logarithms; ``log_score``
+    is their sum and the mean is per id, so it compares documents of any length.
+    A null text counts as empty; it has score 0 and a null mean. Every row is
+    scored for itself, repeated keys included. Other columns are left out; an
+    empty table gives no rows. ``tokenizer`` is the path of a byte-level BPE
+    ``tokenizer.json`` with fewer than 65,536 ids that every executor can open.
     """
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be 1 to {MAX_ORDER}, not {order}")
     spark = documents.sparkSession
     folder = new_work_folder(spark, "ngram-scores")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key), F.col(text).alias("text"))
     with_token_ids(rows, tokenizer, "text", "ids").drop("text").write.parquet(f"{folder}/ids")
     rows = spark.read.parquet(f"{folder}/ids")
 
-    count_ngrams(rows.select("ids")).write.parquet(f"{folder}/ngrams")
-    ngrams = spark.read.parquet(f"{folder}/ngrams")
-    singles = ngrams.filter("ngram < 0").toArrow()  # at most MAX_IDS rows
-    total = max(1, sum(singles["n"].to_pylist()))
-    shares = np.zeros(MAX_IDS)
-    if singles.num_rows:
-        shares[-1 - singles["ngram"].to_numpy()] = np.log(singles["n"].to_numpy() / total)
-    score_pairs(ngrams, total).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    common = pairs.filter(F.col("n") >= FREQUENT * total).select("pair", "score").orderBy("pair").toArrow()
-    known, scores = common["pair"].to_numpy(), common["score"].to_numpy()
+    count_ngrams(rows.select("ids"), order).write.parquet(f"{folder}/counts")
+    model = write_scores(spark.read.parquet(f"{folder}/counts"), order, f"{folder}/scores")
+    total = rows.agg(F.coalesce(F.sum(F.length("ids") / 2), F.lit(0))).first()[0]
+    frequent = model.filter(F.col("n") >= max(1, FREQUENT * total)).select("ngram", "score").orderBy("ngram").toArrow()
+    # The last entry equals no n-gram, so that a search always ends at one.
+    known, scores = np.append(frequent["ngram"].to_numpy(), -1), frequent["score"].to_numpy()
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs to be joined, and a row for the sum of all others.
+        """The n-grams to be joined, each once, and a row for the sum of the frequent ones.
 
-        That row has a negative pair, another one for each document, so that
+        That row has a negative n-gram, another one for each document, so that
         these rows spread over the tasks of the join as well.
         """
         for batch in batches:
             out: list[tuple[np.ndarray, ...]] = []
             for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.frombuffer(value.as_py(), "<u2")
-                found, rare = np.zeros(0), np.zeros(0, np.int64)
-                if len(ids) > 1:
-                    own = pairs_of(ids).astype(np.int64)
-                    at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-                    common = known[at] == own if len(known) else np.zeros(len(own), bool)
-                    found, rare = scores[at[common]] if len(known) else found, own[~common]
-                first = shares[ids[0]] if len(ids) else 0.0
-                out.append(
-                    (np.full(len(rare) + 1, row), np.append(rare, -1 - row), np.append(np.zeros(len(rare)), found.sum() + first))
-                )
+                own = np.concatenate([*(ngrams_of(ids[:size], size) for size in range(1, order)), ngrams_of(ids, order)])
+                own, times = np.unique(own, return_counts=True)
+                at = np.searchsorted(known[:-1], own)
+                common = known[at] == own
+                found = scores[at[common]] @ times[common]
+                rare = np.append(own[~common], -1 - row)
+                out.append((np.full(len(rare), row), rare, np.append(times[~common], 1), np.append(np.zeros(len(rare) - 1), found)))
             if out:
                 columns = [np.concatenate(column) for column in zip(*out)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "pair", "sum"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "ngram", "times", "sum"])
 
-    exploded = rows.select("row", "ids").mapInArrow(explode, "row long, pair long, sum double")
-    scored = exploded.join(pairs.select("pair", "score"), "pair", "left")
-    sums = scored.groupBy("row").agg(F.sum(F.coalesce("score", "sum")).alias("log_score"))
+    exploded = rows.select("row", "ids").mapInArrow(explode, "row long, ngram long, times long, sum double")
+    scored = exploded.join(model.select("ngram", "score"), "ngram", "left")
+    sums = scored.groupBy("row").agg(F.sum(F.coalesce(F.col("times") * F.col("score"), "sum")).alias("log_score"))
     return rows.select("row", key, (F.length("ids") / 2).cast("long").alias("n_tokens")).join(sums, "row").select(
-        key, "n_tokens", "log_score",
-        F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")).alias("mean_log_score"),
+        key, "n_tokens", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")).alias("mean_log_score"), "log_score"
     )

@@ -6,13 +6,15 @@ is the count of the ids before its last one. One seen nowhere else scores a
 constant times what the n-gram without its first id scores. Otherwise nonsense
 would be its own evidence and look certain.
 
-Counts and scores are tables that Spark deals by hash; the documents' n-grams
-are joined to them and summed per document.
+Counts and scores are tables that Spark deals by hash. The documents' n-grams are
+joined to them, gathered beforehand so that a common n-gram is one row for each
+block of documents, and the scores are summed per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -24,13 +26,11 @@ from payaudit.llm.packing import load_byte_bpe, token_ids
 from payaudit.sources.workspace import new_work_folder
 
 BACKOFF = 0.4
-#: N-grams that make up at least this share of all are looked up in each task
-#: rather than shuffled, so none can burden one task of the join. There can be
-#: no more of them than 1 / FREQUENT for each length, however large the corpus.
-FREQUENT = 2e-6
 #: An n-gram is one positive long that holds each id plus one in 16 bits.
 ID_BITS, MAX_ORDER = 16, 3
-COUNT_BLOCK = 4_000_000
+#: Documents are counted and listed in blocks of about this many ids, and of so many
+#: documents that their places in the block fit in 16 bits.
+BLOCK_IDS, BLOCK_DOCUMENTS = 4_000_000, 1 << 15
 
 
 def ngrams_of(ids: np.ndarray, length: int) -> np.ndarray:
@@ -42,6 +42,11 @@ def ngrams_of(ids: np.ndarray, length: int) -> np.ndarray:
     return ngrams
 
 
+def ngram_at_each_id(ids: np.ndarray, order: int) -> np.ndarray:
+    """Each id with the ``order`` - 1 ids before it, or as many as there are."""
+    return np.concatenate([*(ngrams_of(ids[:length], length) for length in range(1, order)), ngrams_of(ids, order)])
+
+
 def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -> DataFrame:
     """``documents`` with each text's ids as little-endian 16-bit numbers."""
 
@@ -57,51 +62,89 @@ def with_token_ids(documents: DataFrame, tokenizer: str, text: str, into: str) -
     return documents.withColumn(into, encode(F.col(text)))
 
 
-def count_ngrams(token_ids: DataFrame, order: int) -> DataFrame:
-    """``ngram`` and its count ``n`` over all documents, for lengths 1 to ``order``."""
+def blocks_of(
+    batches: Iterator[pa.RecordBatch], most_ids: int, most_documents: int
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The ids of documents (row number, ids) whose numbers follow each other, with the first number."""
+    first, held, size = 0, [], 0
+    for batch in batches:
+        for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if held and (row != first + len(held) or size >= most_ids or len(held) == most_documents):
+                yield first, held
+                held, size = [], 0
+            first = first if held else row
+            held.append(np.frombuffer(value.as_py(), "<u2"))
+            size += len(held[-1])
+    if held:
+        yield first, held
+
+
+def count_ngrams(rows: DataFrame, order: int) -> DataFrame:
+    """``ngram`` and ``n``: how many ids of ``rows`` (row, ids) have that n-gram up to them."""
+    limits = BLOCK_IDS, BLOCK_DOCUMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        for _, block in blocks_of(batches, *limits):
+            ngrams, counts = np.unique(np.concatenate([ngram_at_each_id(ids, order) for ids in block]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"ngram": ngrams, "n": counts})
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for length in range(1, order + 1):
-                ngrams, counts = np.unique(np.concatenate([ngrams_of(ids, length) for ids in held]), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"ngram": ngrams, "n": counts})
+    return rows.mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for value in batch.column(0):
-                held.append(np.frombuffer(value.as_py(), "<u2"))
-                size += len(held[-1])
-                if size >= COUNT_BLOCK:
-                    yield from counted()
-                    held, size = [], 0
-        if held:
-            yield from counted()
 
-    return token_ids.mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+def list_ngrams(rows: DataFrame, order: int) -> DataFrame:
+    """Where each n-gram ends: per block of documents, the place of each in the block.
+
+    A document is listed as often as it has the n-gram. However common that is, it
+    gives one row for each block.
+    """
+    limits = BLOCK_IDS, BLOCK_DOCUMENTS
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, block in blocks_of(batches, *limits):
+            ngrams = np.concatenate([ngram_at_each_id(ids, order) for ids in block])
+            places = np.repeat(np.arange(len(block), dtype=np.int16), [len(ids) for ids in block])
+            by_ngram = np.argsort(ngrams, kind="stable")
+            distinct, starts = np.unique(ngrams[by_ngram], return_index=True)
+            ends = np.append(starts, len(ngrams)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(places[by_ngram]))
+            whole = pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.full(len(distinct), first)), lists], ["ngram", "first", "places"])
+            yield from (whole.slice(at, 100_000) for at in range(0, len(distinct), 100_000))
+
+    return rows.mapInArrow(postings, "ngram long, first long, places array<smallint>")
+
+
+def ending(length: int) -> Column:
+    """The last ``length`` ids of an n-gram."""
+    return F.col("ngram").bitwiseAND((1 << ID_BITS * length) - 1)
 
 
 def has_length(length: int) -> Column:
-    low, high = (1 << ID_BITS * size for size in (length - 1, length))
-    return (F.col("ngram") >= low) & (F.col("ngram") < high)
+    return (F.col("ngram") >= 1 << ID_BITS * (length - 1)) & (ending(length) == F.col("ngram"))
 
 
 def write_scores(counts: DataFrame, order: int, folder: str) -> DataFrame:
-    """Write ``ngram``, ``n`` and log ``score`` of every counted n-gram; the table, read back."""
+    """Write ``ngram``, ``n`` and log ``score`` of every n-gram; the table, read back.
+
+    ``counts`` has the longest n-gram at each id. Shorter ones are counted from these.
+    """
     spark = counts.sparkSession
-    singles = counts.filter(has_length(1))
-    total = singles.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    singles.withColumn("score", F.log(F.col("n") / total)).write.parquet(f"{folder}/1")
+    counted = {order: counts.filter(has_length(order))}
+    for length in range(order - 1, 0, -1):
+        longer = counted[length + 1].select(ending(length).alias("ngram"), "n")
+        found = longer.union(counts.filter(has_length(length))).groupBy("ngram").agg(F.sum("n").alias("n"))
+        found.write.parquet(f"{folder}/counts-{length}")
+        counted[length] = spark.read.parquet(f"{folder}/counts-{length}")
+    total = counted[1].agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    counted[1].withColumn("score", F.log(F.col("n") / total)).write.parquet(f"{folder}/1")
     for length in range(2, order + 1):
         shorter = spark.read.parquet(f"{folder}/{length - 1}").toDF("shorter", "m", "backoff")
         # An n-gram needs either the count of its beginning or the score of its end, so one
         # join serves both. At most as many n-grams as there are ids meet in one row of it.
         seen = F.col("n") > 1
-        end = F.col("ngram").bitwiseAND((1 << ID_BITS * (length - 1)) - 1)
-        wanted = counts.filter(has_length(length)).withColumn(
-            "shorter", F.when(seen, F.shiftright("ngram", ID_BITS)).otherwise(end)
+        wanted = counted[length].withColumn(
+            "shorter", F.when(seen, F.shiftright("ngram", ID_BITS)).otherwise(ending(length - 1))
         )
-        score = F.when(seen, F.log((F.col("n") - 1) / (F.col("m") - 1))).otherwise(F.col("backoff") + np.log(BACKOFF).item())
+        score = F.when(seen, F.log((F.col("n") - 1) / (F.col("m") - 1))).otherwise(F.col("backoff") + log(BACKOFF))
         wanted.join(shorter, "shorter").select("ngram", "n", score.alias("score")).write.parquet(f"{folder}/{length}")
     return spark.read.parquet(*(f"{folder}/{length}" for length in range(1, order + 1)))
 
@@ -128,37 +171,16 @@ def score_documents(
     with_token_ids(rows, tokenizer, "text", "ids").drop("text").write.parquet(f"{folder}/ids")
     rows = spark.read.parquet(f"{folder}/ids")
 
-    count_ngrams(rows.select("ids"), order).write.parquet(f"{folder}/counts")
+    count_ngrams(rows.select("row", "ids"), order).write.parquet(f"{folder}/counts")
     model = write_scores(spark.read.parquet(f"{folder}/counts"), order, f"{folder}/scores")
-    total = rows.agg(F.coalesce(F.sum(F.length("ids") / 2), F.lit(0))).first()[0]
-    frequent = model.filter(F.col("n") >= max(1, FREQUENT * total)).select("ngram", "score").orderBy("ngram").toArrow()
-    # The last entry equals no n-gram, so that a search always ends at one.
-    known, scores = np.append(frequent["ngram"].to_numpy(), -1), frequent["score"].to_numpy()
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The n-grams to be joined, each once, and a row for the sum of the frequent ones.
-
-        That row has a negative n-gram, another one for each document, so that
-        these rows spread over the tasks of the join as well.
-        """
-        for batch in batches:
-            out: list[tuple[np.ndarray, ...]] = []
-            for row, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(value.as_py(), "<u2")
-                own = np.concatenate([*(ngrams_of(ids[:size], size) for size in range(1, order)), ngrams_of(ids, order)])
-                own, times = np.unique(own, return_counts=True)
-                at = np.searchsorted(known[:-1], own)
-                common = known[at] == own
-                found = scores[at[common]] @ times[common]
-                rare = np.append(own[~common], -1 - row)
-                out.append((np.full(len(rare), row), rare, np.append(times[~common], 1), np.append(np.zeros(len(rare) - 1), found)))
-            if out:
-                columns = [np.concatenate(column) for column in zip(*out)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["row", "ngram", "times", "sum"])
-
-    exploded = rows.select("row", "ids").mapInArrow(explode, "row long, ngram long, times long, sum double")
-    scored = exploded.join(model.select("ngram", "score"), "ngram", "left")
-    sums = scored.groupBy("row").agg(F.sum(F.coalesce(F.col("times") * F.col("score"), "sum")).alias("log_score"))
-    return rows.select("row", key, (F.length("ids") / 2).cast("long").alias("n_tokens")).join(sums, "row").select(
-        key, "n_tokens", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")).alias("mean_log_score"), "log_score"
+    scored = list_ngrams(rows.select("row", "ids"), order).join(model.select("ngram", "score"), "ngram")
+    sums = (
+        scored.select("first", "score", F.explode("places").alias("place"))
+        .groupBy((F.col("first") + F.col("place")).alias("row"))
+        .agg(F.sum("score").alias("sum"))
+    )
+    found = rows.select("row", key, (F.length("ids") / 2).cast("long").alias("n_tokens")).join(sums, "row", "left")
+    return found.select(
+        key, "n_tokens", (F.col("sum") / F.col("n_tokens")).alias("mean_log_score"),
+        F.coalesce("sum", F.lit(0.0)).alias("log_score"),
     )

@@ -7,8 +7,8 @@ constant times what the n-gram without its first id scores. Otherwise nonsense
 would be its own evidence and look certain.
 
 Counts and scores are tables that Spark deals by hash. The documents' n-grams are
-joined to them, gathered beforehand so that a common n-gram is one row for each
-block of documents, and the scores are summed per document.
+joined to them and summed per document. Each n-gram has one row in the table of
+scores, so Spark can split the rows of a common one over tasks.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from payaudit.sources.workspace import new_work_folder
 BACKOFF = 0.4
 #: An n-gram is one positive long that holds each id plus one in 16 bits.
 ID_BITS, MAX_ORDER = 16, 3
-#: Documents are counted and listed in blocks of about this many ids, and of so many
-#: documents that their places in the block fit in 16 bits.
+#: Documents are counted and listed in blocks of about this many ids and at most so many
+#: documents, which bounds a task's memory.
 BLOCK_IDS, BLOCK_DOCUMENTS = 4_000_000, 1 << 15
 
 
@@ -92,25 +92,23 @@ def count_ngrams(rows: DataFrame, order: int) -> DataFrame:
 
 
 def list_ngrams(rows: DataFrame, order: int) -> DataFrame:
-    """Where each n-gram ends: per block of documents, the place of each in the block.
+    """``ngram`` and ``row`` for each id of ``rows`` (row, ids).
 
-    A document is listed as often as it has the n-gram. However common that is, it
-    gives one row for each block.
+    Sorted within blocks of documents, since shuffled rows that resemble their
+    neighbours compress better.
     """
     limits = BLOCK_IDS, BLOCK_DOCUMENTS
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, block in blocks_of(batches, *limits):
             ngrams = np.concatenate([ngram_at_each_id(ids, order) for ids in block])
-            places = np.repeat(np.arange(len(block), dtype=np.int16), [len(ids) for ids in block])
+            places = np.repeat(np.arange(len(block)), [len(ids) for ids in block])
             by_ngram = np.argsort(ngrams, kind="stable")
-            distinct, starts = np.unique(ngrams[by_ngram], return_index=True)
-            ends = np.append(starts, len(ngrams)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(places[by_ngram]))
-            whole = pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(np.full(len(distinct), first)), lists], ["ngram", "first", "places"])
-            yield from (whole.slice(at, 100_000) for at in range(0, len(distinct), 100_000))
+            for at in range(0, len(by_ngram), 100_000):
+                part = by_ngram[at : at + 100_000]
+                yield pa.RecordBatch.from_pydict({"ngram": ngrams[part], "row": first + places[part]})
 
-    return rows.mapInArrow(postings, "ngram long, first long, places array<smallint>")
+    return rows.mapInArrow(listed, "ngram long, row long")
 
 
 def ending(length: int) -> Column:
@@ -174,11 +172,7 @@ def score_documents(
     count_ngrams(rows.select("row", "ids"), order).write.parquet(f"{folder}/counts")
     model = write_scores(spark.read.parquet(f"{folder}/counts"), order, f"{folder}/scores")
     scored = list_ngrams(rows.select("row", "ids"), order).join(model.select("ngram", "score"), "ngram")
-    sums = (
-        scored.select("first", "score", F.explode("places").alias("place"))
-        .groupBy((F.col("first") + F.col("place")).alias("row"))
-        .agg(F.sum("score").alias("sum"))
-    )
+    sums = scored.groupBy("row").agg(F.sum("score").alias("sum"))
     found = rows.select("row", key, (F.length("ids") / 2).cast("long").alias("n_tokens")).join(sums, "row", "left")
     return found.select(
         key, "n_tokens", (F.col("sum") / F.col("n_tokens")).alias("mean_log_score"),

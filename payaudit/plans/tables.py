@@ -24,6 +24,7 @@ from payaudit.operators.report import (
     with_order_total,
     without_tie_column,
 )
+from payaudit.operators.settlement import method_after_decline, reconcile_payments
 from payaudit.operators.summary import (
     busiest_orders,
     declined_share_by_method_month,
@@ -140,6 +141,17 @@ def payments_without_order(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_payments(*read_tables(spark, root))
 
 
+def orders_against_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's value, what was paid for it, and the difference."""
+    return reconcile_payments(*read_tables(spark, root))
+
+
+def methods_after_declines(spark: SparkSession, root: str) -> DataFrame:
+    """Which payment method follows a declined legitimate payment, and how often it succeeds."""
+    _, payments = read_tables(spark, root)
+    return method_after_decline(payments)
+
+
 def report_overwritten(spark: SparkSession, root: str) -> DataFrame:
     """Write the 2024 report, overwrite it with the 2025 report, read the folder back."""
     orders, payments = read_tables(spark, root)
@@ -171,6 +183,8 @@ __all__ = [
     "customers_lost_to_declines",
     "declined_legitimate_payment_rows",
     "declined_share_per_month",
+    "methods_after_declines",
+    "orders_against_payments",
     "orders_of_year",
     "orders_with_total",
     "payments_without_order",

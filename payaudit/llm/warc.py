@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from payaudit.sources.workspace import new_work_folder
 
 FILE_BYTES = 64 << 20
+#: A shard is written by one task, which begins new files by size.
 IDS_PER_SHARD = 2500
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_PREFIX = "urn:x-page:"
+#: At most so many tasks read archives; more files are dealt over them.
+READERS = 10_000
 #: Rows go back to Spark when they hold this many bytes of payload.
 BATCH_BYTES = 8 << 20
 
@@ -60,6 +63,7 @@ def write_archives(
     key: str = "page_id",
     url: str = "url",
     payload: str = "html",
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write one record per page to gzip-compressed WARC files in ``folder``.
 
@@ -69,7 +73,8 @@ def write_archives(
     responses. A null payload is written as empty, a null url is left out, and
     rows that repeat an id are all written. ``key`` holds whole numbers; pages
     without one come first. ``date`` is the records' date. Other columns are
-    left out. An empty table gives an empty manifest.
+    left out. An empty table gives an empty manifest. A file that has reached
+    ``file_bytes``, compressed, takes no further record.
 
     A run that was stopped leaves no manifest, so its folder reads as missing.
     """
@@ -91,7 +96,7 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = ShardWriter(folder, date)
+        writer = ShardWriter(folder, date, file_bytes)
         referring, references = None, {}
         for batch in batches:
             for row in zip(*batch.columns):
@@ -133,13 +138,13 @@ def move_once(source: str, target: str) -> None:
 class ShardWriter:
     """Writes the records of one task, in order, and lists the finished files."""
 
-    def __init__(self, folder: str, date: str):
-        self.folder, self.date = folder, date
+    def __init__(self, folder: str, date: str, file_bytes: int):
+        self.folder, self.date, self.file_bytes = folder, date, file_bytes
         self.files: list[dict] = []
         self.shard, self.number, self.out = None, -1, None
 
     def add(self, shard: int | None, page: int | None, url: str | None, data: bytes, original: int | None) -> None:
-        if self.out is None or shard != self.shard or self.size >= FILE_BYTES:
+        if self.out is None or shard != self.shard or self.size >= self.file_bytes:
             self.roll()
             self.number = self.number + 1 if shard == self.shard else 0
             self.shard = shard
@@ -221,7 +226,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema=RECORDS)
 
-    return files.repartition("file").mapInArrow(
+    # With a stated number of tasks, adaptive execution does not merge these few rows into one.
+    return files.repartition(max(1, min(files.count(), READERS))).mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
         "payload_digest string, payload binary",

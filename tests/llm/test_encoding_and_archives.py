@@ -110,6 +110,24 @@ def test_archives_are_the_same_bytes_each_time(spark):
     assert len(contents[0]) == 3 and contents[0] == contents[1]
 
 
+def test_archives_begin_a_new_file_by_compressed_size(spark):
+    rows = [(i, "u", prose("xa", 300, i)) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    written = []
+    for parts in (1, 4):
+        folder = new_work_folder(spark, "archives")
+        write_archives(pages.repartition(parts), folder, file_bytes=20_000)
+        manifest = spark.read.parquet(f"{folder}/manifest").orderBy("file").collect()
+        assert len(manifest) > 3 and sum(file["records"] for file in manifest) == 200
+        assert all(20_000 <= file["bytes"] < 25_000 for file in manifest[:-1])
+        files = spark.read.format("binaryFile").load(f"{folder}/*.warc.gz").collect()
+        written.append({f["path"].rpartition("/")[2]: bytes(f["content"]) for f in files})
+        archived = read_archives(spark, folder)
+        assert archived.rdd.getNumPartitions() == len(manifest)
+        assert {(row["page_id"], row["payload"].decode()) for row in archived.collect()} == {(i, text) for i, _, text in rows}
+    assert written[0] == written[1]
+
+
 def test_empty_archive(spark):
     folder = new_work_folder(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)

@@ -92,7 +92,7 @@ def count_ngrams(rows: DataFrame, order: int) -> DataFrame:
 
 
 def list_ngrams(rows: DataFrame, order: int) -> DataFrame:
-    """``ngram`` and ``row`` for each id of ``rows`` (row, ids).
+    """``row`` and ``ngram`` of ``rows`` (row, ids), each pair once, and how many ``times`` it occurs.
 
     Sorted within blocks of documents, since shuffled rows that resemble their
     neighbours compress better.
@@ -104,11 +104,17 @@ def list_ngrams(rows: DataFrame, order: int) -> DataFrame:
             ngrams = np.concatenate([ngram_at_each_id(ids, order) for ids in block])
             places = np.repeat(np.arange(len(block)), [len(ids) for ids in block])
             by_ngram = np.argsort(ngrams, kind="stable")
-            for at in range(0, len(by_ngram), 100_000):
-                part = by_ngram[at : at + 100_000]
-                yield pa.RecordBatch.from_pydict({"ngram": ngrams[part], "row": first + places[part]})
+            ngrams, places = ngrams[by_ngram], places[by_ngram]
+            other = (ngrams[1:] != ngrams[:-1]) | (places[1:] != places[:-1])
+            starts = np.flatnonzero(np.append(np.ones(min(len(ngrams), 1), bool), other))
+            times = np.diff(np.append(starts, len(ngrams)))
+            for at in range(0, len(starts), 100_000):
+                part = starts[at : at + 100_000]
+                yield pa.RecordBatch.from_pydict(
+                    {"ngram": ngrams[part], "row": first + places[part], "times": times[at : at + 100_000]}
+                )
 
-    return rows.mapInArrow(listed, "ngram long, row long")
+    return rows.mapInArrow(listed, "ngram long, row long, times long")
 
 
 def ending(length: int) -> Column:
@@ -172,7 +178,7 @@ def score_documents(
     count_ngrams(rows.select("row", "ids"), order).write.parquet(f"{folder}/counts")
     model = write_scores(spark.read.parquet(f"{folder}/counts"), order, f"{folder}/scores")
     scored = list_ngrams(rows.select("row", "ids"), order).join(model.select("ngram", "score"), "ngram")
-    sums = scored.groupBy("row").agg(F.sum("score").alias("sum"))
+    sums = scored.groupBy("row").agg(F.sum(F.col("times") * F.col("score")).alias("sum"))
     found = rows.select("row", key, (F.length("ids") / 2).cast("long").alias("n_tokens")).join(sums, "row", "left")
     return found.select(
         key, "n_tokens", (F.col("sum") / F.col("n_tokens")).alias("mean_log_score"),

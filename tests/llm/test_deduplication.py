@@ -12,6 +12,7 @@ from payaudit.llm.components import connected_components
 from payaudit.llm.exact_dedup import DigestIndex, deduplicate
 from payaudit.llm.simhash import fingerprint, near_duplicates, near_groups, segment_plan
 from payaudit.sources.workspace import new_work_folder
+from tests.conftest import plan_text
 from tests.llm.conftest import prose
 
 DOCUMENTS = "doc_id long, text string, digest string"
@@ -83,6 +84,12 @@ def test_near_groups_match_brute_force(spark):
     assert found == {(a, b) for a in values for b in values if a < b and ((a ^ b) & mask).bit_count() <= 4}
 
 
+def test_searched_values_are_not_broadcast(spark, tmp_path):
+    rows = spark.createDataFrame([(v, v) for v in range(9)], "fingerprint long, component long")
+    rows.write.parquet(f"{tmp_path}/groups")
+    assert "Broadcast" not in plan_text(near_groups(spark.read.parquet(f"{tmp_path}/groups"), 4))
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 99), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -37,6 +37,7 @@ def payments_stream(
     *,
     file_format: str = "json",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     path_glob_filter: str | None = None,
     time_zone: str = "UTC",
 ) -> DataFrame:
@@ -44,14 +45,18 @@ def payments_stream(
 
     Files are read with the declared schema. ``file_format`` is ``json``
     (delivered JSON Lines, read strictly) or ``parquet``.
-    ``max_files_per_trigger`` bounds each micro-batch; ``path_glob_filter``
-    keeps only matching file names.
+    ``max_files_per_trigger`` or ``max_bytes_per_trigger`` (size as stored)
+    bounds each micro-batch. Every batch has a fixed cost, so where many small
+    files land, a bound in bytes takes far less time. ``path_glob_filter`` keeps
+    only matching file names.
     """
     reader = spark.readStream
     if path_glob_filter:
         reader = reader.option("pathGlobFilter", path_glob_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if file_format == "json":
         return records(reader.text(path), judge_payment_line(F.col("value"), time_zone=time_zone))
     return reader.schema(PAYMENTS).format(file_format).load(path)

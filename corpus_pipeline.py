@@ -61,7 +61,9 @@ def with_row_keys(docs: DataFrame, *order: Column) -> DataFrame:
 
 def rows_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``_key`` is in ``kept``, without that column."""
-    kept = kept.select(F.col("_key.row").alias("_row"))
+    # Keys are many times larger in memory than in files, where Spark takes their size. Small
+    # as they look there, they would all go through its driver for a broadcast.
+    kept = kept.select(F.col("_key.row").alias("_row")).hint("merge")
     return docs.join(kept, F.col("_key.row") == F.col("_row"), "left_semi").drop("_key")
 
 

@@ -90,6 +90,12 @@ def test_searched_values_are_not_broadcast(spark, tmp_path):
     assert "Broadcast" not in plan_text(near_groups(spark.read.parquet(f"{tmp_path}/groups"), 4))
 
 
+@pytest.mark.parametrize("stage", [drop_exact_copies, drop_near_copies])
+def test_row_keys_are_not_broadcast(spark, tmp_path, stage):
+    documents(spark, ODD).write.parquet(f"{tmp_path}/documents")
+    assert "Broadcast" not in plan_text(stage(spark, spark.read.parquet(f"{tmp_path}/documents"), ""))
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 99), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -11,6 +11,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from payaudit.llm import pieces
 from payaudit.llm.license_scan import scan_licenses
 from payaudit.llm.license_texts import ISC, MIT, full_texts, known_licenses
 from payaudit.llm.packing import pack_documents
@@ -41,6 +42,18 @@ def test_piece_ids_equal_those_of_the_library(spark, tokenizers):
         assert row["decoded"] == text.replace("▁", " ")
 
 
+def test_words_of_all_lengths_are_encoded_together(tokenizers, monkeypatch):
+    path = f"{tokenizers}/piece_bpe_32k.model"
+    passes, viterbi = [], pieces.viterbi
+    monkeypatch.setattr(pieces, "viterbi", lambda words, borders: passes.append(len(words)) or viterbi(words, borders))
+    # So few remembered pairs push each other out all the time.
+    monkeypatch.setattr(pieces, "PAIR_BITS", 3)
+    texts = [text or "" for text in odd_texts()]
+    found = [ids.tolist() for ids in pieces.PieceEncoder(load_piece_model(path))(texts)]
+    assert found == SentencePieceProcessor(model_file=path).encode(texts)
+    assert len(passes) == 1
+
+
 def test_packed_sequences_hold_every_id_once_without_padding(spark, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     texts = odd_texts()
